@@ -10,8 +10,14 @@ folder under the session's ``spark.checkpoint.dir`` unless given one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tubehouse.functions.duration import duration_seconds
+from tubehouse.functions.tags import tags_as_text as _tags_text
+from tubehouse.operators import extract as X
+from tubehouse.plans import page_reports as PR
 from tubehouse.plans import questions as Q
+from tubehouse.plans import reports as R
 from tubehouse.plans.warehouse_load import Stored, stored_tables
 from tubehouse.sources.pages import read_pages
 
@@ -85,3 +91,166 @@ def likes_per_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def channels_active_in_year(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     return Q.channels_active_in_year(stored(spark, folder), year)
+
+
+# ------------------------------------------------------- page extraction
+
+
+
+def extract_channels(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_channels(pages(spark, folder).channel).select(
+        "harvest_id", "harvested_at", "channel_id", "channel_name", "channel_description",
+        "channel_views", "total_videos", "playlist_id",
+    )
+
+
+def extract_upload_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_upload_ids(pages(spark, folder).upload).select("harvest_id", "playlist_id", "video_id", "list_pos")
+
+
+def extract_videos(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_videos(pages(spark, folder).video).select("harvest_id", *[n for n, _ in X.VIDEO_FIELDS])
+
+
+def extract_comments(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    return X.extract_comments(pages(spark, folder).comment, n).select(
+        "harvest_id", "rank", "comment_id", "comment_text", "comment_author", "comment_published_at", "video_id"
+    )
+
+
+def extract_playlists(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_playlists(pages(spark, folder).playlist).select(
+        "harvest_id", "playlist_id", "title", "channel_id", "channel_name", "published_at", "video_count"
+    )
+
+
+def lookup_by_upload_ids(spark: SparkSession, folder: str) -> DataFrame:
+    p = pages(spark, folder)
+    return X.lookup_by_upload_ids(X.extract_upload_ids(p.upload), X.extract_videos(p.video)).select(
+        "harvest_id", "list_pos", "video_id", "channel_id"
+    )
+
+
+def cap_comments_per_video(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    return X.cap_threads(pages(spark, folder).comment, n).select(
+        "harvest_id",
+        F.col("request_id").alias("video_id"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("item.snippet.topLevelComment.id").alias("comment_id"),
+    )
+
+
+def video_duration_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    v = X.extract_videos(pages(spark, folder).video)
+    return v.select("harvest_id", "video_id", "duration", duration_seconds("duration").alias("seconds"))
+
+
+def tags_as_text(spark: SparkSession, folder: str) -> DataFrame:
+    v = X.extract_videos(pages(spark, folder).video)
+    return v.select("harvest_id", "video_id", _tags_text("tags").alias("tags_text"))
+
+
+def reject_bad_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.bad_durations(pages(spark, folder))
+
+
+def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.reject_counts(pages(spark, folder))
+
+
+def dedupe_first_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.first_valid_videos(pages(spark, folder))
+
+
+def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.conflicting_duplicates(pages(spark, folder))
+
+
+def counter_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.counter_growth(pages(spark, folder))
+
+
+def late_pages(spark: SparkSession, folder: str, threshold_seconds: int = 3600) -> DataFrame:
+    return PR.late_pages(pages(spark, folder), threshold_seconds)
+
+
+def redelivered_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.redelivered_pages(pages(spark, folder))
+
+
+def page_chain_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.page_chain_gaps(pages(spark, folder))
+
+
+def harvest_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.harvest_completeness(pages(spark, folder))
+
+
+# ------------------------------------------------ reports on stored tables
+
+def channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return R.channel_summary(stored(spark, folder))
+
+
+def monthly_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return R.monthly_uploads(stored(spark, folder))
+
+
+def top_videos_per_channel(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return R.top_videos_per_channel(stored(spark, folder), k)
+
+
+def video_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    return R.video_engagement(stored(spark, folder))
+
+
+def tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.tag_counts(stored(spark, folder))
+
+
+def top_tags_per_channel(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return R.top_tags_per_channel(stored(spark, folder), k)
+
+
+def comments_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return R.comments_per_day(stored(spark, folder))
+
+
+def top_commenters_per_channel(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return R.top_commenters_per_channel(stored(spark, folder), k)
+
+
+def caption_share_per_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return R.caption_share_per_channel(stored(spark, folder))
+
+
+def duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return R.duration_histogram(stored(spark, folder))
+
+
+def playlist_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return R.playlist_summary(stored(spark, folder))
+
+
+def upload_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return R.upload_hour_weekday(stored(spark, folder))
+
+
+def search_comments(spark: SparkSession, folder: str, term: str = "free") -> DataFrame:
+    return R.search_comments(stored(spark, folder), term)
+
+
+def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
+    return R.orphan_report(stored(spark, folder))
+
+
+def comments_before_video(spark: SparkSession, folder: str) -> DataFrame:
+    return R.comments_before_video(stored(spark, folder))
+
+
+def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return R.counter_reconciliation(stored(spark, folder))
+
+
+def channel_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return R.channel_name_collisions(stored(spark, folder))
