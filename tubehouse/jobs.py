@@ -16,10 +16,17 @@ from tubehouse.functions.duration import duration_seconds
 from tubehouse.functions.tags import tags_as_text as _tags_text
 from tubehouse.operators import extract as X
 from tubehouse.plans import page_reports as PR
+from tubehouse.plans import bundles as B
+from tubehouse.plans import legacy as L
+from tubehouse.plans import loads as LD
 from tubehouse.plans import questions as Q
+from tubehouse.plans import requests as RQ
 from tubehouse.plans import reports as R
-from tubehouse.plans.warehouse_load import Stored, stored_tables
-from tubehouse.sources.pages import read_pages
+from tubehouse.plans.warehouse_load import Stored, load_pages, stored_table, stored_tables
+from tubehouse.session import fresh_dir
+from tubehouse.sources.legacy import read_legacy_bundles
+from tubehouse.sources.pages import read_page_table, read_pages
+from tubehouse.sources.requests import read_harvest_requests
 
 
 def pages(spark: SparkSession, folder: str):
@@ -254,3 +261,107 @@ def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return R.channel_name_collisions(stored(spark, folder))
+
+
+# ------------------------------------------------------- legacy bundles
+
+def bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return read_legacy_bundles(spark, f"{folder.rstrip('/')}/legacy_bundles.parquet")
+
+
+def _names(spark: SparkSession, names) -> DataFrame | None:
+    return None if names is None else spark.createDataFrame([(n,) for n in names], "channel_name string")
+
+
+def normalize_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return L.normalize_bundles(bundles(spark, folder))
+
+
+def browse_channels(spark: SparkSession, folder: str) -> DataFrame:
+    return L.browse(bundles(spark, folder), "channel")
+
+
+def browse_playlists(spark: SparkSession, folder: str) -> DataFrame:
+    return L.browse(bundles(spark, folder), "playlist")
+
+
+def browse_videos(spark: SparkSession, folder: str) -> DataFrame:
+    return L.browse(bundles(spark, folder), "video")
+
+
+def browse_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return L.browse(bundles(spark, folder), "comment")
+
+
+def list_channel_names(spark: SparkSession, folder: str) -> DataFrame:
+    return L.channel_names(bundles(spark, folder))
+
+
+def select_bundles_by_name(spark: SparkSession, folder: str, names=None) -> DataFrame:
+    return L.select_bundles_by_name(bundles(spark, folder), _names(spark, names))
+
+
+def load_legacy_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return L.load_status(bundles(spark, folder))
+
+
+def migrate_channels_by_name(spark: SparkSession, folder: str, names=None, warehouse: str | None = None) -> DataFrame:
+    target = warehouse or fresh_dir(spark, "warehouse")
+    return L.migrate(spark, bundles(spark, folder), target, _names(spark, names))
+
+
+def load_videos(spark: SparkSession, folder: str, names=None, warehouse: str | None = None) -> DataFrame:
+    """Load bundle videos into ``warehouse/videos`` and return the stored rows."""
+    target = warehouse or fresh_dir(spark, "warehouse")
+    L.migrate(spark, bundles(spark, folder), target, _names(spark, names), entities=("video",))
+    return stored_table(spark, target, "videos").select(
+        "video_id", "channel_id", "video_name", "published_at", "view_count", "like_count", "duration"
+    )
+
+
+# ------------------------------------------------------ harvest requests
+
+def _known(spark: SparkSession, folder: str) -> DataFrame:
+    f = folder.rstrip("/")
+    return RQ.known_channel_ids(read_page_table(spark, f"{f}/channel_pages.parquet", "channel_pages"), bundles(spark, f))
+
+
+def harvest_new_channels(spark: SparkSession, folder: str) -> DataFrame:
+    req = read_harvest_requests(spark, f"{folder.rstrip('/')}/harvest_requests.parquet")
+    return RQ.new_channels(req, _known(spark, folder))
+
+
+def request_status(spark: SparkSession, folder: str) -> DataFrame:
+    req = read_harvest_requests(spark, f"{folder.rstrip('/')}/harvest_requests.parquet")
+    return RQ.request_status(req, _known(spark, folder))
+
+
+# ------------------------------------------------------------ writing jobs
+
+def load_warehouse_from_pages(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load every page into the four tables (fresh warehouse unless given); counts per table."""
+    return load_pages(spark, pages(spark, folder), warehouse or fresh_dir(spark, "warehouse"))
+
+
+def quarantine_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    return LD.quarantine(spark, pages(spark, folder), warehouse or fresh_dir(spark, "warehouse"))
+
+
+def insert_if_absent(
+    spark: SparkSession, folder: str, cutoff: str = "2026-10-15T00:00:00Z", warehouse: str | None = None
+) -> DataFrame:
+    return LD.insert_if_absent(spark, pages(spark, folder), warehouse or fresh_dir(spark, "warehouse"), cutoff)
+
+
+def refresh_latest_counters(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return LD.refresh_latest_counters(spark, pages(spark, folder), table or fresh_dir(spark, "video-counters"))
+
+
+def incremental_load_new_harvests(
+    spark: SparkSession, folder: str, boundaries=LD.DEFAULT_BOUNDARIES, warehouse: str | None = None
+) -> DataFrame:
+    return LD.incremental_load(spark, pages(spark, folder), warehouse or fresh_dir(spark, "warehouse"), boundaries)
+
+
+def build_channel_bundles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    return B.build_bundles(spark, pages(spark, folder), store or fresh_dir(spark, "bundles"))

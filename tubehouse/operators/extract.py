@@ -80,12 +80,14 @@ def extract_upload_ids(upload_pages: DataFrame) -> DataFrame:
             "harvest_id",
             "harvested_at",
             "offset",
+            F.col("page_id").alias("upload_page_id"),
             F.col("request_id").alias("playlist_id"),
             F.posexplode("items").alias("pos", "item"),
         )
         .select(
             "harvest_id",
             "harvested_at",
+            "upload_page_id",
             "playlist_id",
             F.col("item.snippet.resourceId.videoId").alias("video_id"),
             (F.col("offset") + F.col("pos")).cast("bigint").alias("list_pos"),

@@ -1,11 +1,18 @@
 """Keyed Parquet tables: create if absent, read, and append keys not yet stored.
 
-Parquet has no primary key or MERGE, so each table is append-only and
-partitioned by ``load_batch``, the id of the run that wrote the rows.  A run
-compares its records with the table *as it was before the run* (every batch
-but its own), so recomputing a lost partition after the append still sees
-the same snapshot.  Rows are never updated, and rerunning a load inserts
-nothing.  One writer per table at a time.
+Parquet has no primary key, MERGE or transactions, so each table is
+append-only and every row carries ``load_batch``, the id of the write
+attempt that produced it.  An attempt becomes visible only once its id is
+appended to the warehouse's commit log (``_commits``), after all of its
+tables are written.  So:
+
+* a load stopped midway leaves rows no reader sees, and its rerun (a new
+  attempt) writes everything again without duplicating anything;
+* a run compares its records with the committed tables, a snapshot that a
+  recomputation after a lost executor sees unchanged;
+* rows are never updated, and rerunning a finished load inserts nothing.
+
+One writer per warehouse at a time.
 """
 
 from __future__ import annotations
@@ -15,13 +22,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 BATCH = "load_batch"
 
+COMMITS = StructType(
+    [
+        StructField(BATCH, StringType()),
+        StructField("run_key", StringType()),
+        StructField("committed_at", TimestampType()),
+    ]
+)
+
 
 def new_batch_id() -> str:
-    """Sortable, unique id for one run: UTC time then a random suffix."""
+    """Sortable, unique id for one write attempt: UTC time then a random suffix."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -45,21 +60,46 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: StructType) -
     """Create an empty table at ``path`` unless one exists; existing rows stay."""
     if path_exists(spark, path):
         return
-    spark.createDataFrame([], with_batch(schema)).write.mode("ignore").partitionBy(BATCH).parquet(path)
+    spark.createDataFrame([], with_batch(schema)).write.mode("ignore").parquet(path)
+
+
+def commits_path(warehouse: str) -> str:
+    return f"{warehouse}/_commits"
+
+
+def committed(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The commit log: one row per committed attempt (a handful per run, never per record)."""
+    path = commits_path(warehouse)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], COMMITS)
+    return spark.read.schema(COMMITS).parquet(path)
+
+
+def commit(spark: SparkSession, warehouse: str, batch: str, run_key: str | None = None) -> None:
+    """Make attempt ``batch`` visible: append it to the commit log."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    row = spark.createDataFrame([(batch, run_key or batch, now)], COMMITS)
+    row.write.mode("append").parquet(commits_path(warehouse))
+
+
+def run_committed(spark: SparkSession, warehouse: str, run_key: str) -> bool:
+    """Whether a run with this key has already committed (so a repeat can skip it)."""
+    return committed(spark, warehouse).where(F.col("run_key") == run_key).limit(1).count() > 0
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, before_batch: str | None = None) -> DataFrame:
-    """The table's rows; with ``before_batch``, only rows written by other runs."""
-    df = spark.read.schema(with_batch(schema)).option("basePath", path).parquet(path)
-    if before_batch is not None:
-        df = df.where(F.col(BATCH) != before_batch)
-    return df
+def read_table(spark: SparkSession, warehouse: str, table: str, schema: StructType) -> DataFrame:
+    """The committed rows of ``warehouse/table``, with their ``load_batch``."""
+    path = f"{warehouse}/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], with_batch(schema))
+    rows = spark.read.schema(with_batch(schema)).parquet(path)
+    return rows.join(F.broadcast(committed(spark, warehouse).select(BATCH)), BATCH, "left_semi")
 
 
 def append_rows(rows: DataFrame, path: str, schema: StructType, batch: str) -> None:
-    """Append ``rows`` (warehouse columns) as batch ``batch`` of the table at ``path``."""
+    """Append ``rows`` (warehouse columns) as attempt ``batch`` of the table at ``path``."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    rows.select(*cols, F.lit(batch).alias(BATCH)).write.mode("append").partitionBy(BATCH).parquet(path)
+    rows.select(*cols, F.lit(batch).alias(BATCH)).write.mode("append").parquet(path)
 
 
 def absent_keys(batch_rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

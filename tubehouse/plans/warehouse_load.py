@@ -23,6 +23,7 @@ from tubehouse.operators.validate import BY_TABLE, ENTITIES, Entity, validate
 from tubehouse.operators.warehouse import (
     BATCH,
     append_rows,
+    commit,
     create_table_if_absent,
     new_batch_id,
     read_table,
@@ -133,13 +134,14 @@ def write_batch(
     warehouse: str,
     batch: str,
     source_col: str = "harvest_id",
+    run_key: str | None = None,
 ) -> DataFrame:
-    """Count, then append inserted rows and rejects of one run; return the counts.
+    """Count, append rejects and inserted rows of one attempt, commit it; return the counts.
 
     ``classified`` maps table name to records with ``status``.  The records
     are persisted once so counting and both writes share one computation;
     recomputation after a lost executor is still correct because the stored
-    snapshot excludes this run's own batch.
+    snapshot holds committed attempts only, and this one commits last.
     """
     create_table_if_absent(spark, f"{warehouse}/rejects", REJECTS)
     rows = []
@@ -151,7 +153,6 @@ def write_batch(
         ins, dup, rej = (counts.get(k, 0) for k in ("inserted", "duplicate", "rejected"))
         rows.append((table, ins + dup + rej, ins, dup, rej))
         e = BY_TABLE[table]
-        append_rows(df.where(F.col("status") == "inserted"), f"{warehouse}/{table}", WAREHOUSE[table], batch)
         rejects = df.where(F.col("status") == "rejected").select(
             F.lit(e.name).alias("entity"),
             (F.col(source_col) if source_col == "harvest_id" else F.lit(None)).cast("bigint").alias("harvest_id"),
@@ -160,8 +161,11 @@ def write_batch(
             "reject_reason",
             "raw_json",
         )
+        # Rejects first: appending to the table invalidates cached plans that read it.
         append_rows(rejects, f"{warehouse}/rejects", REJECTS, batch)
+        append_rows(df.where(F.col("status") == "inserted"), f"{warehouse}/{table}", WAREHOUSE[table], batch)
         df.unpersist()
+    commit(spark, warehouse, batch, run_key)
     return spark.createDataFrame(rows, COUNTS)
 
 
@@ -171,6 +175,7 @@ def load_pages(
     warehouse: str,
     comment_cap: int = COMMENT_CAP,
     batch: str | None = None,
+    run_key: str | None = None,
 ) -> DataFrame:
     """Load landed pages into ``warehouse/{channel,videos,comments,playlists}``.
 
@@ -185,11 +190,11 @@ def load_pages(
     classified = {}
     for name, recs in validated_records(pages, comment_cap).items():
         e = ENTITIES[name]
-        stored = read_table(spark, f"{warehouse}/{e.table}", WAREHOUSE[e.table], before_batch=batch)
+        stored = read_table(spark, warehouse, e.table, WAREHOUSE[e.table])
         classified[e.table] = classify(recs, e, ARRIVAL[name], stored)
-    return write_batch(spark, classified, warehouse, batch)
+    return write_batch(spark, classified, warehouse, batch, run_key=run_key)
 
 
 def stored_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Read a stored warehouse table (all batches), without the batch column."""
-    return read_table(spark, f"{warehouse}/{table}", WAREHOUSE[table]).drop(BATCH)
+    """Read the committed rows of a stored warehouse table, without the batch column."""
+    return read_table(spark, warehouse, table, WAREHOUSE[table]).drop(BATCH)

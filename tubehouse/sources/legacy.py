@@ -22,7 +22,11 @@ SECTION_KEYS = {
     "comment": ("comment_details", "Comment_Details"),
 }
 
-_SECTION_TEXTS = "struct<" + ",".join(f"{k}:string" for pair in SECTION_KEYS.values() for k in pair) + ">"
+_SPELLINGS = [k for pair in SECTION_KEYS.values() for k in pair]
+_SECTION_TEXTS = "struct<" + ",".join(f"{k}:string" for k in _SPELLINGS) + ">"
+# Field names are resolved case-insensitively in expressions, so the parsed
+# struct is cast to positional names before the two spellings are read.
+_POSITIONAL = "struct<" + ",".join(f"k{i}:string" for i in range(len(_SPELLINGS))) + ">"
 
 
 def read_legacy_bundles(spark: SparkSession, path: str) -> DataFrame:
@@ -48,12 +52,13 @@ def section_elements(bundles: DataFrame) -> DataFrame:
     parsed = bundles.select(
         "doc_id",
         "stored_at",
-        F.from_json("doc", _SECTION_TEXTS).alias("s"),
+        F.from_json("doc", _SECTION_TEXTS).cast(_POSITIONAL).alias("s"),
         F.json_object_keys("doc").alias("keys"),
     )
     empty = F.array().cast("array<string>")
+    at = {k: F.col(f"s.k{i}") for i, k in enumerate(_SPELLINGS)}
     cols = [
-        F.coalesce(_as_elements(F.coalesce(F.col(f"s.{low}"), F.col(f"s.{cap}"))), empty).alias(name)
+        F.coalesce(_as_elements(F.coalesce(at[low], at[cap])), empty).alias(name)
         for name, (low, cap) in SECTION_KEYS.items()
     ]
     spelling = F.when(
