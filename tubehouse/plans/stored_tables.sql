@@ -54,9 +54,23 @@ video_first AS (
   FROM video_items
   QUALIFY row_number() OVER (PARTITION BY harvest_id, item.id ORDER BY page_no, page_id, pos) = 1
 ),
+video_items_typed AS (
+  SELECT *,
+    CASE WHEN duration = 'P0D' THEN 0::BIGINT
+         WHEN regexp_matches(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?') THEN
+           TRY_CAST(
+             COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 1), '') AS DECIMAL(38,0)) * 604800, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 1) = '' THEN 0 END)
+           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 2), '') AS DECIMAL(38,0)) * 86400, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 2) = '' THEN 0 END)
+           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 3), '') AS DECIMAL(38,0)) * 3600, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 3) = '' THEN 0 END)
+           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 4), '') AS DECIMAL(38,0)) * 60, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 4) = '' THEN 0 END)
+           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 5), '') AS DECIMAL(38,0)), CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 5) = '' THEN 0 END)
+           AS BIGINT)
+    END AS seconds
+  FROM video_first
+),
 video_raw AS (
   SELECT l.harvested_at, l.list_pos, v.*
-  FROM listing l JOIN video_first v ON l.harvest_id = v.harvest_id AND l.video_id = v.video_id
+  FROM listing l JOIN video_items_typed v ON l.harvest_id = v.harvest_id AND l.video_id = v.video_id
 ),
 comment_items AS (
   SELECT harvest_id, harvested_at, page_id, page_no, request_id,
@@ -100,20 +114,7 @@ channel_typed AS (
     END AS reject_reason
   FROM channel_raw
 ),
-video_typed AS (
-  SELECT *,
-    CASE WHEN duration = 'P0D' THEN 0::BIGINT
-         WHEN regexp_matches(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?') THEN
-           TRY_CAST(
-             COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 1), '') AS DECIMAL(38,0)) * 604800, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 1) = '' THEN 0 END)
-           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 2), '') AS DECIMAL(38,0)) * 86400, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 2) = '' THEN 0 END)
-           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 3), '') AS DECIMAL(38,0)) * 3600, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 3) = '' THEN 0 END)
-           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 4), '') AS DECIMAL(38,0)) * 60, CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 4) = '' THEN 0 END)
-           + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 5), '') AS DECIMAL(38,0)), CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 5) = '' THEN 0 END)
-           AS BIGINT)
-    END AS seconds
-  FROM video_raw
-),
+video_typed AS (SELECT * FROM video_raw),
 video_checked AS (
   SELECT *,
     CASE WHEN video_id IS NULL THEN 'null_key'
