@@ -17,6 +17,7 @@ from tubehouse.functions.tags import tags_as_text as _tags_text
 from tubehouse.operators import extract as X
 from tubehouse.plans import page_reports as PR
 from tubehouse.plans import bundles as B
+from tubehouse.plans import insights as IN
 from tubehouse.plans import legacy as L
 from tubehouse.plans import loads as LD
 from tubehouse.plans import questions as Q
@@ -365,3 +366,37 @@ def incremental_load_new_harvests(
 
 def build_channel_bundles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     return B.build_bundles(spark, pages(spark, folder), store or fresh_dir(spark, "bundles"))
+
+
+# ------------------------------------------------- audiences, text, models
+
+def approx_distinct_commenters(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.approx_distinct_commenters(pages(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.approx_duration_quantiles(stored(spark, folder))
+
+
+def approx_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.approx_top_tags(pages(spark, folder))
+
+
+def audience_overlap(spark: SparkSession, folder: str, m: int = 5) -> DataFrame:
+    return IN.audience_overlap(spark, pages(spark, folder), m)
+
+
+def audience_communities(spark: SparkSession, folder: str, m: int = 5) -> DataFrame:
+    return IN.audience_communities(spark, pages(spark, folder), m)
+
+
+def near_duplicate_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.near_duplicate_comments(pages(spark, folder))
+
+
+def comment_spam_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    return IN.comment_spam_model(spark, pages(spark, folder), model_dir or fresh_dir(spark, "spam-model"))
+
+
+def view_growth_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    return IN.view_growth_model(spark, pages(spark, folder), model_dir or fresh_dir(spark, "growth-model"))

@@ -250,3 +250,20 @@ SELECT video_id, first(harvest_id ORDER BY harvested_at, harvest_id, list_pos) A
        first(CAST(view_count AS BIGINT) ORDER BY harvested_at, harvest_id, list_pos) AS view_count,
        COUNT(*) AS records
 FROM video_checked WHERE reject_reason IS NULL GROUP BY video_id"""
+
+# ---------------------------------------------------------------- audiences
+
+AUDIENCE_OVERLAP = """
+WITH edges AS (
+  SELECT DISTINCT t.snippet.channelId AS channel_id, t.snippet.topLevelComment.snippet.authorChannelId.value AS commenter
+  FROM comment_pages, unnest(items) AS u(t)
+  WHERE t.snippet.channelId IS NOT NULL AND t.snippet.topLevelComment.snippet.authorChannelId.value IS NOT NULL
+), sizes AS (SELECT channel_id, COUNT(*) AS size FROM edges GROUP BY channel_id),
+shared AS (
+  SELECT a.channel_id AS channel_a, b.channel_id AS channel_b, COUNT(*) AS shared
+  FROM edges a JOIN edges b ON a.commenter = b.commenter AND a.channel_id < b.channel_id
+  GROUP BY ALL
+)
+SELECT s.channel_a, s.channel_b, s.shared, s.shared / (sa.size + sb.size - s.shared) AS jaccard
+FROM shared s JOIN sizes sa ON sa.channel_id = s.channel_a JOIN sizes sb ON sb.channel_id = s.channel_b
+WHERE s.shared >= 5"""
