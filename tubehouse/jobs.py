@@ -25,6 +25,7 @@ from tubehouse.plans import requests as RQ
 from tubehouse.plans import reports as R
 from tubehouse.plans.warehouse_load import Stored, load_pages, stored_table, stored_tables
 from tubehouse.session import fresh_dir
+from tubehouse.streaming import pages as ST
 from tubehouse.sources.legacy import read_legacy_bundles
 from tubehouse.sources.pages import read_page_table, read_pages
 from tubehouse.sources.requests import read_harvest_requests
@@ -400,3 +401,21 @@ def comment_spam_model(spark: SparkSession, folder: str, model_dir: str | None =
 
 def view_growth_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     return IN.view_growth_model(spark, pages(spark, folder), model_dir or fresh_dir(spark, "growth-model"))
+
+
+# -------------------------------------------------------------- streaming
+
+def stream_comment_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the thread-count stream over the folder, restart it from its checkpoint, return the final counts."""
+    root = out or fresh_dir(spark, "comment-counts")
+    for _ in range(2):
+        ST.run_comment_counts(spark, folder, f"{root}/table", f"{root}/checkpoint")
+    return ST.read_comment_counts(spark, f"{root}/table")
+
+
+def stream_load_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the warehouse stream over the folder, restart it from its checkpoint, return stored row counts."""
+    root = out or fresh_dir(spark, "stream-warehouse")
+    for _ in range(2):
+        ST.run_warehouse_stream(spark, folder, f"{root}/warehouse", f"{root}/checkpoint")
+    return ST.warehouse_rows(spark, f"{root}/warehouse")

@@ -190,15 +190,17 @@ def _new_records(records: DataFrame, entity: str, new_pages: DataFrame) -> DataF
     return out.distinct() if len(parts) > 1 else out
 
 
-def load_increment(
-    spark: SparkSession, pages: PageTables, warehouse: str, boundary: str | None, run_key: str
+def load_new_pages(
+    spark: SparkSession, pages: PageTables, warehouse: str, arrived: DataFrame, run_key: str
 ) -> DataFrame | None:
-    """One incremental run: pages landed up to ``boundary`` that no committed run processed.
-
-    The comment cap and arrival order are computed over every page of the
-    touched harvests landed so far; only records with a new source page
-    are loaded, so each rejected record is written once.  A run whose key
-    already committed is skipped, so a stopped run can simply be repeated.
+    """Load the pages in ``arrived`` (``table_name, page_id, harvest_id``) that no committed run processed.
+
+    The comment cap and arrival order are computed over every processed or
+    newly arrived page of the touched harvests; only records with a new
+    source page are loaded, so each rejected record is written once and a
+    stored key is never written again.  A run whose key already committed
+    is skipped, so a stopped run (or a replayed stream batch) can simply be
+    repeated.
     """
     if run_committed(spark, warehouse, run_key):
         return None
@@ -206,17 +208,20 @@ def load_increment(
     for table, schema in WAREHOUSE.items():
         create_table_if_absent(spark, f"{warehouse}/{table}", schema)
     create_table_if_absent(spark, f"{warehouse}/_processed", PROCESSED)
-    upto = pages if boundary is None else pages.map(lambda df: df.where(F.col("landed_at") <= F.to_timestamp(F.lit(boundary))))
-    seen = read_table(spark, warehouse, "_processed", PROCESSED)
-    new_parts = [
-        df.select(F.lit(name).alias("table_name"), "page_id", "harvest_id").join(
-            seen.where(F.col("table_name") == name).select("page_id"), "page_id", "left_anti"
-        )
-        for name, df in upto.items()
-    ]
-    new_pages = reduce(DataFrame.unionByName, new_parts).distinct()
+    seen = read_table(spark, warehouse, "_processed", PROCESSED).select("table_name", "page_id")
+    new_pages = arrived.select("table_name", "page_id", "harvest_id").distinct().join(
+        seen, ["table_name", "page_id"], "left_anti"
+    )
+    known = seen.unionByName(new_pages.select("table_name", "page_id"))
     touched = new_pages.select("harvest_id").distinct()
-    context = upto.map(lambda df: df.join(touched, "harvest_id", "left_semi"))
+    context = PageTables(
+        *(
+            df.join(known.where(F.col("table_name") == name).select("page_id"), "page_id", "left_semi").join(
+                touched, "harvest_id", "left_semi"
+            )
+            for name, df in pages.items()
+        )
+    )
     classified = {}
     for name, recs in page_records(context, COMMENT_CAP).items():
         e = ENTITIES[name]
@@ -227,6 +232,24 @@ def load_increment(
     return write_batch(spark, classified, warehouse, batch, run_key=run_key)
 
 
+def arrivals(pages: PageTables) -> DataFrame:
+    """``table_name, page_id, harvest_id, landed_at`` of every landed page."""
+    return reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("table_name"), "page_id", "harvest_id", "landed_at") for name, df in pages.items()],
+    )
+
+
+def load_increment(
+    spark: SparkSession, pages: PageTables, warehouse: str, boundary: str | None, run_key: str
+) -> DataFrame | None:
+    """One incremental run over the pages landed up to ``boundary`` (``None``: all of them)."""
+    arrived = arrivals(pages)
+    if boundary is not None:
+        arrived = arrived.where(F.col("landed_at") <= F.to_timestamp(F.lit(boundary)))
+    return load_new_pages(spark, pages, warehouse, arrived, run_key)
+
+
 DEFAULT_BOUNDARIES = ("2026-10-01T00:00:00Z", "2026-11-01T00:00:00Z", None)
 
 
