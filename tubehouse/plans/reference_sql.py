@@ -267,3 +267,10 @@ shared AS (
 SELECT s.channel_a, s.channel_b, s.shared, s.shared / (sa.size + sb.size - s.shared) AS jaccard
 FROM shared s JOIN sizes sa ON sa.channel_id = s.channel_a JOIN sizes sb ON sb.channel_id = s.channel_b
 WHERE s.shared >= 5"""
+
+# ---------------------------------------------------------------- streams
+
+STREAM_COMMENT_COUNTS = """
+SELECT request_id AS video_id, time_bucket(INTERVAL 1 HOUR, landed_at) AS hour, SUM(len(items))::BIGINT AS threads
+FROM (SELECT * FROM comment_pages QUALIFY row_number() OVER (PARTITION BY page_id) = 1)
+GROUP BY ALL HAVING SUM(len(items)) > 0"""

@@ -79,10 +79,10 @@ def run_comment_counts(
 
 
 def read_comment_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current thread counts: per (video, hour) the value of the latest batch that updated it."""
+    """Current thread counts: per (video, hour) with a thread, the value of the latest batch that updated it."""
     rows = spark.read.schema(COUNTS).parquet(table)
     latest = last_wins(rows.withColumn("key", F.struct("video_id", "hour")), "key", ["epoch"])
-    return latest.select("video_id", "hour", "threads")
+    return latest.where(F.col("threads") > 0).select("video_id", "hour", "threads")
 
 
 def run_warehouse_stream(
