@@ -32,6 +32,7 @@ def thread_features(threads: DataFrame) -> DataFrame:
         F.max("like_count").alias("likes"),
         F.max("reply_count").alias("replies"),
         F.max(F.col("commenter").isNull().cast("int")).alias("no_author_channel"),
+        F.first("commenter", ignorenulls=True).alias("commenter"),
         F.max("moderation_status").alias("moderation_status"),
     )
     text = F.coalesce("text", F.lit(""))
@@ -39,7 +40,8 @@ def thread_features(threads: DataFrame) -> DataFrame:
     return one.select(
         "comment_id",
         "moderation_status",
-        text.alias("text"),
+        # The author's channel id joins the words as one token, so repeat offenders are learned.
+        F.concat_ws(" ", text, F.concat(F.lit("authorid_"), F.coalesce("commenter", F.lit("none")))).alias("text"),
         F.log1p(n_chars.cast("double")).alias("log_chars"),
         F.log1p(F.coalesce("likes", F.lit(0)).cast("double")).alias("log_likes"),
         F.log1p(F.coalesce("replies", F.lit(0)).cast("double")).alias("log_replies"),
@@ -59,11 +61,11 @@ NUMERIC = ["log_chars", "log_likes", "log_replies", "no_author_channel", "has_li
 def spam_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\s\p{Z}]+|[^\p{L}\p{N}:/.]+", toLowercase=True),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\s\p{Z}]+|[^\p{L}\p{N}:/._]+", toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
             VectorAssembler(inputCols=["tfidf", *NUMERIC], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.1),
         ]
     )
 
