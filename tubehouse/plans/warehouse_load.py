@@ -11,8 +11,6 @@ the writing job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -45,21 +43,27 @@ ARRIVAL = {
 TABLE_ORDER = ("channel", "playlists", "comments", "videos")
 
 
-def page_records(pages: PageTables, comment_cap: int = COMMENT_CAP) -> dict[str, DataFrame]:
-    """Raw records per entity, with ``harvest_id``, ``harvested_at`` and arrival columns.
+def entity_records(pages: PageTables, entity: str, comment_cap: int = COMMENT_CAP) -> DataFrame:
+    """Raw records of one entity, with ``harvest_id``, ``harvested_at`` and arrival columns.
 
     Videos are the items the same harvest's upload listing names, once per
     listing entry; comments are the first ``comment_cap`` threads per harvest
     and video.
     """
-    listing = X.extract_upload_ids(pages.upload)
-    videos = X.lookup_by_upload_ids(listing, X.extract_videos(pages.video))
-    return {
-        "channel": X.extract_channels(pages.channel),
-        "playlist": X.extract_playlists(pages.playlist),
-        "video": videos,
-        "comment": X.extract_comments(pages.comment, comment_cap),
-    }
+    if entity == "channel":
+        return X.extract_channels(pages.channel)
+    if entity == "playlist":
+        return X.extract_playlists(pages.playlist)
+    if entity == "video":
+        return X.lookup_by_upload_ids(X.extract_upload_ids(pages.upload), X.extract_videos(pages.video))
+    if entity == "comment":
+        return X.extract_comments(pages.comment, comment_cap)
+    raise ValueError(entity)
+
+
+def page_records(pages: PageTables, comment_cap: int = COMMENT_CAP) -> dict[str, DataFrame]:
+    """Raw records of every entity (see :func:`entity_records`)."""
+    return {e: entity_records(pages, e, comment_cap) for e in ENTITIES}
 
 
 def validated(records: DataFrame, entity: Entity) -> DataFrame:
@@ -67,43 +71,77 @@ def validated(records: DataFrame, entity: Entity) -> DataFrame:
     return validate(records, entity, carry=carry)
 
 
+def validated_entity(pages: PageTables, entity: str, comment_cap: int = COMMENT_CAP) -> DataFrame:
+    """Typed records of one entity with ``reject_reason`` (null when valid)."""
+    return validated(entity_records(pages, entity, comment_cap), ENTITIES[entity])
+
+
+class _LazyRecords(dict):
+    """Entity name to validated records, each plan built on first access."""
+
+    def __init__(self, pages: PageTables, comment_cap: int):
+        super().__init__()
+        self._pages, self._cap = pages, comment_cap
+
+    def __missing__(self, entity: str) -> DataFrame:
+        df = validated_entity(self._pages, entity, self._cap)
+        self[entity] = df
+        return df
+
+    def items(self):
+        return [(e, self[e]) for e in ENTITIES]
+
+
 def validated_records(pages: PageTables, comment_cap: int = COMMENT_CAP) -> dict[str, DataFrame]:
-    """Per entity: typed records with ``reject_reason`` (null when valid)."""
-    recs = page_records(pages, comment_cap)
-    return {name: validated(df, ENTITIES[name]) for name, df in recs.items()}
+    """Per entity: typed records with ``reject_reason`` (null when valid), built when first used."""
+    return _LazyRecords(pages, comment_cap)
 
 
 def valid_records(pages: PageTables, entity: str, comment_cap: int = COMMENT_CAP) -> DataFrame:
     """The valid typed records of one entity, every occurrence kept."""
-    return validated_records(pages, comment_cap)[entity].where(F.col("reject_reason").isNull())
+    return validated_entity(pages, entity, comment_cap).where(F.col("reject_reason").isNull())
 
 
-@dataclass(frozen=True)
 class Stored:
-    """What a load of all pages into empty targets stores, as lazy frames."""
+    """What a load of all pages into empty targets stores, one lazy frame per table.
+
+    Each table's plan is built on first access, so a query that reads two
+    tables never analyses the other two.
+    """
 
-    channel: DataFrame
-    videos: DataFrame
-    comments: DataFrame
-    playlists: DataFrame
+    def __init__(self, pages: PageTables, comment_cap: int = COMMENT_CAP, lineage: bool = False):
+        self._pages, self._cap, self._lineage = pages, comment_cap, lineage
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            e = BY_TABLE[name]
+            valid = valid_records(self._pages, e.name, self._cap)
+            winners = first_wins(valid, e.key, ARRIVAL[e.name])
+            cols = list(e.columns) + (["harvest_id", "harvested_at"] if self._lineage else [])
+            self._tables[name] = winners.select(*cols)
+        return self._tables[name]
 
+    @property
+    def channel(self) -> DataFrame:
+        return self.table("channel")
 
-def stored_tables(pages: PageTables, comment_cap: int = COMMENT_CAP, lineage: bool = False) -> Stored:
-    """Per table, the earliest valid record of each key.
+    @property
+    def videos(self) -> DataFrame:
+        return self.table("videos")
 
-    With ``lineage``, the rows keep ``harvest_id`` and ``harvested_at`` of
-    the winning record.
-    """
-    out = {}
-    for name, df in validated_records(pages, comment_cap).items():
-        e = ENTITIES[name]
-        winners = first_wins(df.where(F.col("reject_reason").isNull()), e.key, ARRIVAL[name])
-        cols = list(e.columns) + (["harvest_id", "harvested_at"] if lineage else [])
-        out[e.table] = winners.select(*cols)
-    return Stored(**out)
+    @property
+    def comments(self) -> DataFrame:
+        return self.table("comments")
+
+    @property
+    def playlists(self) -> DataFrame:
+        return self.table("playlists")
+
+
+def stored_tables(pages: PageTables, comment_cap: int = COMMENT_CAP, lineage: bool = False) -> Stored:
+    """Per table, the earliest valid record of each key (with ``lineage``: its harvest too)."""
+    return Stored(pages, comment_cap, lineage)
 
 
 COUNTS = StructType(
