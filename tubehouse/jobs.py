@@ -145,7 +145,7 @@ def cap_comments_per_video(spark: SparkSession, folder: str, n: int = 50) -> Dat
         "harvest_id",
         F.col("request_id").alias("video_id"),
         F.col("rank").cast("int").alias("rank"),
-        F.col("item.snippet.topLevelComment.id").alias("comment_id"),
+        "comment_id",
     )
 
 

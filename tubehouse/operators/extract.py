@@ -22,6 +22,22 @@ def _items(pages: DataFrame) -> DataFrame:
     return pages.select(*ENVELOPE, F.posexplode("items").alias("pos", "item"))
 
 
+def item_fields(pages: DataFrame, fields: dict[str, str], envelope=ENVELOPE) -> DataFrame:
+    """Envelope, ``pos`` and the named item fields, one row per item.
+
+    Each field is first taken as an array over the page's items
+    (``items.snippet.title``), which Parquet prunes to that leaf, and the
+    arrays are then zipped and exploded; exploding whole items would read
+    every field of every item.
+    """
+    arrays = [F.col(f"items.{path}").alias(name) for name, path in fields.items()]
+    staged = pages.select(*envelope, *arrays)
+    zipped = F.arrays_zip(*[F.col(name) for name in fields])
+    return staged.select(*envelope, F.posexplode(zipped).alias("pos", "_f")).select(
+        *envelope, "pos", *[F.col(f"_f.{name}").alias(name) for name in fields]
+    )
+
+
 def extract_channels(channel_pages: DataFrame) -> DataFrame:
     """The six channel fields of each channel item, as unconverted text.
 
@@ -70,8 +86,10 @@ def extract_upload_ids(upload_pages: DataFrame) -> DataFrame:
     over one small row per page and joined back on ``page_id``, so no single
     task ever sorts a whole (possibly huge) listing.
     """
-    pages = distinct_pages(upload_pages).select(*ENVELOPE, "items")
-    per_page = pages.select("harvest_id", "page_id", "page_no", F.coalesce(F.size("items"), F.lit(0)).alias("n"))
+    pages = distinct_pages(upload_pages).select(
+        *ENVELOPE, F.col("items.snippet.resourceId.videoId").alias("video_ids")
+    )
+    per_page = pages.select("harvest_id", "page_id", "page_no", F.coalesce(F.size("video_ids"), F.lit(0)).alias("n"))
     before = Window.partitionBy("harvest_id").orderBy("page_no", "page_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_page.select("page_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     return (
@@ -82,14 +100,14 @@ def extract_upload_ids(upload_pages: DataFrame) -> DataFrame:
             "offset",
             F.col("page_id").alias("upload_page_id"),
             F.col("request_id").alias("playlist_id"),
-            F.posexplode("items").alias("pos", "item"),
+            F.posexplode("video_ids").alias("pos", "video_id"),
         )
         .select(
             "harvest_id",
             "harvested_at",
             "upload_page_id",
             "playlist_id",
-            F.col("item.snippet.resourceId.videoId").alias("video_id"),
+            "video_id",
             (F.col("offset") + F.col("pos")).cast("bigint").alias("list_pos"),
         )
     )
@@ -143,8 +161,17 @@ def lookup_by_upload_ids(listing: DataFrame, videos: DataFrame) -> DataFrame:
     return listing.join(videos.drop("harvested_at"), ["harvest_id", "video_id"], "inner")
 
 
-def cap_threads(comment_pages: DataFrame, n: int = 50) -> DataFrame:
-    """The first ``n`` comment threads of each (harvest, video) in API order.
+COMMENT_FIELDS = {
+    "comment_id": "snippet.topLevelComment.id",
+    "comment_text": "snippet.topLevelComment.snippet.textDisplay",
+    "comment_author": "snippet.topLevelComment.snippet.authorDisplayName",
+    "comment_published_at": "snippet.topLevelComment.snippet.publishedAt",
+    "video_id": "snippet.topLevelComment.snippet.videoId",
+}
+
+
+def cap_threads(comment_pages: DataFrame, n: int = 50, fields: dict[str, str] = COMMENT_FIELDS) -> DataFrame:
+    """The first ``n`` comment threads of each (harvest, video) in API order, with ``fields``.
 
     Threads are ordered by ``page_no`` then item position; ``rank`` is the
     1-based place.  A dense rank over ``(page_no, page_id, pos)`` gives every
@@ -153,7 +180,7 @@ def cap_threads(comment_pages: DataFrame, n: int = 50) -> DataFrame:
     share of all threads sends at most ``n`` rows per task.  The copies are
     then dropped inside the same partitioning.
     """
-    threads = _items(comment_pages)
+    threads = item_fields(comment_pages, fields)
     order = Window.partitionBy("harvest_id", "request_id").orderBy("page_no", "page_id", "pos")
     ranked = threads.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= n)
     return ranked.dropDuplicates(["harvest_id", "request_id", "page_id", "pos"])
@@ -169,30 +196,28 @@ def extract_comments(comment_pages: DataFrame, n: int = 50) -> DataFrame:
         "page_no",
         "pos",
         F.col("rank").cast("int").alias("rank"),
-        F.col("item.snippet.topLevelComment.id").alias("comment_id"),
-        F.col("item.snippet.topLevelComment.snippet.textDisplay").alias("comment_text"),
-        F.col("item.snippet.topLevelComment.snippet.authorDisplayName").alias("comment_author"),
-        F.col("item.snippet.topLevelComment.snippet.publishedAt").alias("comment_published_at"),
-        F.col("item.snippet.topLevelComment.snippet.videoId").alias("video_id"),
+        *COMMENT_FIELDS,
     )
 
 
-def comment_threads(comment_pages: DataFrame) -> DataFrame:
-    """All thread items with the fields the audience and spam jobs use; page copies included."""
-    it = _items(comment_pages)
-    tlc = "item.snippet.topLevelComment"
-    return it.select(
-        "harvest_id",
-        "page_id",
-        "request_id",
-        F.col("item.snippet.channelId").alias("channel_id"),
-        F.col(f"{tlc}.id").alias("comment_id"),
-        F.col(f"{tlc}.snippet.authorChannelId.value").alias("commenter"),
-        F.col(f"{tlc}.snippet.authorDisplayName").alias("comment_author"),
-        F.col(f"{tlc}.snippet.textOriginal").alias("text_original"),
-        F.col(f"{tlc}.snippet.textDisplay").alias("text_display"),
-        F.col(f"{tlc}.snippet.likeCount").alias("like_count"),
-        F.col(f"{tlc}.snippet.publishedAt").alias("published_at"),
-        F.col(f"{tlc}.snippet.moderationStatus").alias("moderation_status"),
-        F.col("item.snippet.totalReplyCount").alias("reply_count"),
-    )
+THREAD_FIELDS = {
+    "channel_id": "snippet.channelId",
+    "comment_id": "snippet.topLevelComment.id",
+    "commenter": "snippet.topLevelComment.snippet.authorChannelId.value",
+    "comment_author": "snippet.topLevelComment.snippet.authorDisplayName",
+    "text_original": "snippet.topLevelComment.snippet.textOriginal",
+    "text_display": "snippet.topLevelComment.snippet.textDisplay",
+    "like_count": "snippet.topLevelComment.snippet.likeCount",
+    "published_at": "snippet.topLevelComment.snippet.publishedAt",
+    "moderation_status": "snippet.topLevelComment.snippet.moderationStatus",
+    "reply_count": "snippet.totalReplyCount",
+}
+
+
+def comment_threads(comment_pages: DataFrame, fields=None) -> DataFrame:
+    """All thread items with the named fields (default all of ``THREAD_FIELDS``); page copies included.
+
+    Pass only the names a job needs so the scan reads only those leaves.
+    """
+    wanted = THREAD_FIELDS if fields is None else {k: THREAD_FIELDS[k] for k in fields}
+    return item_fields(comment_pages, wanted)
