@@ -1,7 +1,7 @@
 """The ten fixed questions over the warehouse tables, and the five they were meant to ask.
 
-The first group computes exactly what the original SQL computes, including
-its quirks (a channel id shown under a name header, a list where a count was
+The first group answers each question exactly as it is defined, including
+its quirks (a channel id shown under a name header, a list where a count is
 promised).  The second group answers what the questions' labels ask for.
 Ties at a limit are broken by a key so every run returns the same rows.
 """
@@ -27,7 +27,7 @@ def year_range(year: int):
 
 
 def video_channel_ids(stored: Stored) -> DataFrame:
-    """Every stored video with its channel *id*, which the original shows as the name; orphans included."""
+    """Every stored video with its channel *id*, shown where the question's label says name; orphans included."""
     return stored.videos.select(F.col("video_name").alias("video_title"), "channel_id")
 
 

@@ -39,7 +39,7 @@ ARRIVAL = {
     "comment": ["harvested_at", "harvest_id", "page_no", "pos", "request_id", "page_id"],
 }
 
-# Load order of the tables, as the reference migrates them.
+# Load order of the tables within one run.
 TABLE_ORDER = ("channel", "playlists", "comments", "videos")
 
 
