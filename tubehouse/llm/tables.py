@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +14,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Stands for a null ``doc_id`` where arrays of ids are compared.
+NO_ID = -(2**63)
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``NO_ID`` in place of null ids."""
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+
+
 def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str, prepare: Callable[[list], None] | None = None, rows: int = 1000) -> DataFrame:
     """One output row per input row: ``fn(*columns)`` returns the row's values.
 
@@ -35,6 +45,13 @@ def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str, prepare: Call
     return df.mapInArrow(run, schema)
 
 
+def carried(df: DataFrame, carry: list[str] | None, schema: str) -> tuple[DataFrame, str, int]:
+    """``doc_id``, the columns to ``carry`` and ``text`` of ``df``, for operators that return further columns."""
+    more = [c for c in carry or [] if c not in ("doc_id", "text")]
+    kinds = dict(df.dtypes)
+    return df.select(*more, "doc_id", "text"), ", ".join([*(f"`{c}` {kinds[c]}" for c in more), schema]), len(more)
+
+
 def plan_bytes(df: DataFrame) -> int:
     """Spark's own estimate of the input's size, for choosing how finely to split work."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
