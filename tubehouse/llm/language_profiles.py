@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tubehouse.llm.tables import map_rows, read_table
 
@@ -101,16 +102,21 @@ class ProfileMatcher:
         return self.langs[best], float(1 - distance[best] / (self.size * len(own)))
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = 400) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` of every row's whole ``text``."""
+def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = 400, carry: bool = False) -> DataFrame:
+    """``(doc_id, lang_pred, score)`` of every row's whole ``text``; with ``carry``, after all columns of the input."""
     matcher: list[ProfileMatcher] = []
 
-    def predict(doc_id, text):
+    def predict(*row):
         if not matcher:  # once a task
             matcher.append(ProfileMatcher(profiles, size))
-        return doc_id, *matcher[0].predict(text)
-
-    return map_rows(docs.select("doc_id", "text"), predict, "doc_id long, lang_pred string, score double")
+        return (*(row if carry else row[:1]), *matcher[0].predict(row[-1]))
+
+    if carry:
+        docs = docs.select(*(c for c in docs.columns if c not in ("text", "lang_pred", "score")), "text")
+    else:
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
+    kept = docs.schema if carry else docs.select("doc_id").schema
+    return map_rows(docs, predict, StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def held_out(doc_id) -> F.Column:

@@ -134,12 +134,17 @@ def repeated_places(docs: DataFrame, depth: int = 100, width: int = 40) -> DataF
     return by_doc.where("NOT open").drop("open").join(single, "doc_id", "full").checkpoint()
 
 
-def drop_repeats(docs: DataFrame, depth: int = 100) -> DataFrame:
-    """``(doc_id, data, n_bytes, n_removed, n_spans)``: each row's kept bytes, and what was removed."""
-    docs = with_ids(docs).select("doc_id", "text")
-    places = repeated_places(docs, depth)
+def drop_repeats(docs: DataFrame, depth: int = 100, carry: bool = False) -> DataFrame:
+    """``(doc_id, data, n_bytes, n_removed, n_spans)``: each row's kept bytes, and what was removed.
 
-    def cut(doc_id, starts, counts, singles, text):
+    With ``carry``, the input's other columns but ``text`` follow.
+    """
+    new = ("data", "n_bytes", "n_removed", "n_spans")
+    more = [c for c in docs.columns if carry and c not in ("doc_id", "text", *new)]
+    docs = with_ids(docs).select("doc_id", "text", F.struct(F.lit(0).alias("_"), *more).alias("more"))
+    places = repeated_places(docs.select("doc_id", "text"), depth)
+
+    def cut(doc_id, starts, counts, singles, more, text):
         data = np.frombuffer((text or "").encode(), np.uint8)
         change = np.zeros(len(data) + depth + 1, np.int32)
         at = np.concatenate([np.array(starts or [], np.int64), *(np.frombuffer(s, np.int32) for s in singles or [])]).astype(np.int64)
@@ -149,16 +154,16 @@ def drop_repeats(docs: DataFrame, depth: int = 100) -> DataFrame:
         np.add.at(change, np.minimum(at + n - 1 + depth, len(data)), -1)
         gone = np.cumsum(change)[: len(data)] > 0
         spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
-        return doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), spans
+        return doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), spans, more
 
-    schema = "doc_id long, data binary, n_bytes long, n_removed long, n_spans long"
+    schema = f"doc_id long, data binary, n_bytes long, n_removed long, n_spans long, more {docs.schema['more'].dataType.simpleString()}"
     touched = pick_texts(docs, places.select("doc_id")).join(places, "doc_id")
     ids = places.select("doc_id")
     rest = docs.join(F.broadcast(ids) if ids.count() <= 1_000_000 else ids, "doc_id", "left_anti")
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    same = rest.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"), size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
-    both = map_rows(touched.select("doc_id", "starts", "counts", "singles", "text"), cut, schema).unionByName(same)
-    return both.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    same = rest.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"), size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), "more")
+    both = map_rows(touched.select("doc_id", "starts", "counts", "singles", "more", "text"), cut, schema).unionByName(same)
+    return both.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), *new, *(F.col("more")[c].alias(c) for c in more))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,16 +24,15 @@ def with_ids(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
 
 
-def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str, prepare: Callable[[list], None] | None = None, rows: int = 1000) -> DataFrame:
+def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str | StructType, prepare: Callable[[list], None] | None = None, rows: int = 1000) -> DataFrame:
     """One output row per input row: ``fn(*columns)`` returns the row's values.
 
     A task holds ``rows`` rows at a time. ``prepare`` first sees the last
     column of those rows, for work that is cheaper done together.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
 
-    arrow = to_arrow_schema(_parse_datatype_string(schema))
+    arrow = to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (b.slice(at, rows) for b in batches for at in range(0, b.num_rows, rows)):
@@ -45,13 +45,6 @@ def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str, prepare: Call
     return df.mapInArrow(run, schema)
 
 
-def carried(df: DataFrame, carry: list[str] | None, schema: str) -> tuple[DataFrame, str, int]:
-    """``doc_id``, the columns to ``carry`` and ``text`` of ``df``, for operators that return further columns."""
-    more = [c for c in carry or [] if c not in ("doc_id", "text")]
-    kinds = dict(df.dtypes)
-    return df.select(*more, "doc_id", "text"), ", ".join([*(f"`{c}` {kinds[c]}" for c in more), schema]), len(more)
-
-
 def plan_bytes(df: DataFrame) -> int:
     """Spark's own estimate of the input's size, for choosing how finely to split work."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
