@@ -94,12 +94,21 @@ def compare_segments(x: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def windows(batch: pa.RecordBatch, depth: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """Fingerprint and place of every window of the open segments ``(doc_id, text, starts, counts)``."""
+    """Fingerprint and place of every window of the open segments ``(doc_id, text, starts, counts)``, many texts at once."""
+    keys, docs, places, held = [], [], [], 0
     for doc_id, text, starts, counts in zip(*(batch[k].to_pylist() for k in range(4))):
         runs = RunHashes(np.frombuffer(text.encode(), np.uint8))
         at = np.unique(np.concatenate([np.arange(s, s + c) for s, c in zip(starts, counts)]))
         at = at[at + depth < len(runs.sums)]
-        yield runs.runs(at, at + depth), {"doc": np.full(len(at), doc_id), "start": at}
+        keys.append(runs.runs(at, at + depth))
+        docs.append(np.full(len(at), doc_id))
+        places.append(at)
+        held += len(at)
+        if held > 2_000_000:
+            yield np.concatenate(keys), {"doc": np.concatenate(docs), "start": np.concatenate(places)}
+            keys, docs, places, held = [], [], [], 0
+    if held:
+        yield np.concatenate(keys), {"doc": np.concatenate(docs), "start": np.concatenate(places)}
 
 
 def compare_windows(x: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
