@@ -12,10 +12,9 @@ the overlap of its part of both sets, and the sums per pair decide.
 
 Groups of copies do not multiply. Equal sets are joined to one representative
 first. A shingle that many documents share compares them with one leader; what
-then lies in different components is compared in a second pass, left out only
-where the triangle inequality of Jaccard distance rules a link out. So no link
-between different texts is lost, and large groups stay linear unless their
-members are dissimilar.
+then lies in different components is compared in a second pass. Pairs are left
+out only where their sizes and first parts rule a link out. So no link between
+different texts is lost, and crowds of copies stay linear.
 
 Words are runs without space, tab, line breaks, vertical tab or form feed, A to
 Z in lower case. Cases: a text with one to four words is one shingle; a null or
@@ -30,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, mix, regroup, text_blocks
@@ -77,7 +76,7 @@ def _ordered(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return shingles
 
 
-def frequent_shingles(docs: DataFrame, sample_rows: int = 20_000, least: int = 4, most: int = 500_000) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, sample_rows: int = 5000, least: int = 3, most: int = 500_000) -> np.ndarray:
     """Shingles that ``least`` texts or more of a bounded sample share.
 
     They only set the global order, which may be any; the join is exact with all.
@@ -106,10 +105,11 @@ def first_parts(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
 
 
 def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) -> DataFrame:
-    """``(a, b, crowd)``: pairs of representatives that share a shingle of their first parts.
+    """``(a, b, same, crowd)``: pairs of representatives and how many shingles of their first parts they share.
 
     A shingle with more than ``crowd`` documents pairs them with the smallest
-    one only, and those rows carry the group's fingerprint in ``crowd``.
+    one only, and those rows carry the group's fingerprint in ``crowd``. How
+    many such shingles a document has stands in a row that pairs it with itself.
     """
     def pack(batch):
         part = [np.frombuffer(p, np.uint64) for p in batch["part"].to_pylist()]
@@ -121,28 +121,57 @@ def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) ->
         key, doc, n = x["key"][order], x["doc"][order], x["n"][order].astype(np.int64)
         cut = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
         size = np.diff(cut)
-        found = [np.empty((0, 3), np.int64)]
+        pairs, found = [np.empty((0, 2), np.int64)], [np.empty((0, 4), np.int64)]
         for k in np.unique(size[(size > 1) & (size <= crowd)]):  # all groups of one size together
             rows = cut[:-1][size == k][:, None] + np.arange(k)
             a, b = np.triu_indices(k, 1)
             a, b = rows[:, a].ravel(), rows[:, b].ravel()
             near = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
-            found.append(np.unique(np.stack((doc[a[near]], doc[b[near]], np.zeros(near.sum(), np.int64)), 1), axis=0))
+            pairs.append(np.stack((doc[a[near]], doc[b[near]]), 1))
+        pairs, same = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
+        found.append(np.column_stack((pairs, same, np.zeros(len(same), np.int64))))
         seen = set()
         for i in np.flatnonzero(size > crowd):
             members = doc[cut[i] : cut[i + 1]]
             group = hash(members.tobytes())
             if group not in seen:
                 seen.add(group)
-                found.append(np.stack((np.full(len(members) - 1, members[0]), members[1:], np.full(len(members) - 1, group | 1)), 1))
-        a, b, g = np.concatenate(found).T
-        return {"a": a, "b": b, "crowd": g}
+                found.append(np.stack([np.full(len(members) - 1, members[0]), members[1:], np.zeros(len(members) - 1, np.int64), np.full(len(members) - 1, group | 1)], 1))
+        own, times = np.unique(doc[np.repeat(size > crowd, size)], return_counts=True)
+        found.append(np.column_stack((own, own, times, np.zeros(len(own), np.int64))))
+        a, b, same, g = np.concatenate(found).T
+        return {"a": a, "b": b, "same": same, "crowd": g}
 
-    return regroup(sets.select("doc_id", "n", "part"), pack, {"doc": np.int64, "n": np.int32}, merge, "a long, b long, crowd long", buckets)
+    return regroup(sets.select("doc_id", "n", "part"), pack, {"doc": np.int64, "n": np.int32}, merge, "a long, b long, same long, crowd long", buckets)
+
+
+def first_part_counts(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per representative: set size, crowded shingles in its first part, and shingles after that part."""
+    crowded = found.where("a = b").groupBy(F.col("a").alias("doc_id")).agg(F.sum("same").alias("crowded"))
+    return sets.select("doc_id", "n").join(crowded, "doc_id", "left").select(
+        "doc_id", "n", F.coalesce("crowded", F.lit(0)).alias("crowded"), (F.ceil(F.col("n") * percent / 100) - 1).alias("rest"))
+
+
+def can_link(percent: int, same: str = "same") -> Column:
+    """Whether the first parts of a and b share enough for the whole sets to link.
+
+    Of two first parts, one ends earlier in the global order. What the sets
+    share up to there lies in both parts, and beyond it that set has only its
+    rest. Shingles of crowds count as shared.
+    """
+    most = f"{same} + least(a.crowded, b.crowded) + greatest(a.rest, b.rest)"
+    return F.expr(f"{100 + percent} * ({most}) >= {percent} * (a.n + b.n)")
+
+
+def likely_pairs(found: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """The candidate pairs ``(a, b)`` that can link."""
+    pairs = found.where("a <> b").groupBy(F.col("a").alias("x"), F.col("b").alias("y")).agg(F.sum("same").alias("same"))
+    both = pairs.join(about.alias("a"), F.col("x") == F.col("a.doc_id")).join(about.alias("b"), F.col("y") == F.col("b.doc_id"))
+    return both.where(can_link(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragments: int = 4, small: int = 1_000_000) -> DataFrame:
-    """``(a, b, jaccard)`` of distinct pairs: overlaps counted per fragment of the global order, then summed.
+    """``(a, b, same, union)`` of distinct pairs: overlaps counted per fragment of the global order, then summed.
 
     The pairs' documents are picked by a broadcast join while they are at most
     ``small`` ids, else by a shuffled one.
@@ -168,7 +197,7 @@ def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragme
     right = parts.select(F.col("doc").alias("b"), "fragment", F.col("n").alias("nb"), F.col("part").alias("y"))
     both = pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"]).select("a", "b", (F.col("na") + F.col("nb")).alias("n"), "x", "y")
     counted = both.mapInArrow(overlap, "a long, b long, n long, same long").groupBy("a", "b").agg(F.first("n").alias("n"), F.sum("same").alias("same"))
-    return counted.select("a", "b", (F.col("same") / (F.col("n") - F.col("same"))).alias("jaccard"), (100 * F.col("same")).alias("hundred"), (F.col("n") - F.col("same")).alias("union"))
+    return counted.select("a", "b", "same", (F.col("n") - F.col("same")).alias("union"))
 
 
 def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50) -> DataFrame:
@@ -183,30 +212,32 @@ def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50) -> D
     found = candidate_pairs(ones, percent, buckets, crowd).checkpoint()
 
     def linked(tested: DataFrame) -> DataFrame:
-        return tested.where(f"hundred >= {percent} * union").select("a", "b")
+        return tested.where(f"100 * same >= {percent} * union").select("a", "b")
 
-    first = similarities(found.select("a", "b").distinct(), docs, frequent).checkpoint()
-    links = equal.unionByName(linked(first))
+    about = first_part_counts(found, ones, percent).checkpoint()
+    links = equal.unionByName(linked(similarities(likely_pairs(found, about, percent).checkpoint(), docs, frequent))).checkpoint()
     components = connected_components(links).checkpoint()
-    rest = crowded_pairs(found.where("crowd <> 0"), first, components, percent / 100).checkpoint()
+    rest = crowded_pairs(found.where("crowd <> 0"), about, components, percent).checkpoint()
     if not rest.isEmpty():
         components = connected_components(links.unionByName(linked(similarities(rest, docs, frequent)))).checkpoint()
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def crowded_pairs(crowds: DataFrame, tested: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a crowd's members that could link but are not in one component yet.
+def crowded_pairs(crowds: DataFrame, about: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a crowd's members that can link but are not in one component yet.
 
-    The distances d to the leader are known, and two members can only link if
-    theirs differ by at most 1 - threshold.
+    Members of the leader's component need no comparison among themselves, so a
+    crowd of copies gives no pairs.
     """
-    members = crowds.join(tested.select("a", "b", "jaccard"), ["a", "b"]).join(components.withColumnRenamed("node", "b"), "b", "left").join(
-        components.select(F.col("node").alias("a"), F.col("component").alias("leader")), "a", "left")
-    members = members.select("crowd", "b", "jaccard", F.coalesce("component", "b").alias("component"), F.coalesce("leader", "a").alias("leader"))
-    apart = members.where("component <> leader").select("crowd", F.col("b").alias("x"), F.col("jaccard").alias("jx"), F.col("component").alias("cx"))
-    near = F.abs(F.col("jx") - F.col("jaccard")) <= 1 - threshold + 1e-9
-    return apart.join(members, "crowd").where(near & (F.col("cx") != F.col("component"))).select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
+    member = crowds.select("crowd", F.col("a").alias("leader"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    member = member.join(about, "doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(
+        components.select(F.col("node").alias("leader"), F.col("component").alias("main")), "leader", "left")
+    member = member.withColumn("component", F.coalesce("component", "doc_id")).withColumn("main", F.coalesce("main", "leader")).drop("leader").checkpoint()
+    apart = member.where("component <> main").alias("a")
+    other = (F.col("a.crowd") == F.col("b.crowd")) & (F.col("a.component") != F.col("b.component"))
+    return apart.join(member.alias("b"), other & can_link(percent, "0")).select(
+        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
