@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, regroup, text_blocks
-from tubehouse.llm.tables import NO_ID, map_rows, plan_bytes, read_table, with_ids
+from tubehouse.llm.tables import NO_ID, map_rows, pick_texts, plan_bytes, read_table, with_ids
 
 PLACE = {"doc": np.int64, "start": np.int32}
 
@@ -125,11 +125,6 @@ def compare_windows(x: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {"doc_id": doc[cut[:-1]], "starts": pa.array([start[i:j].tobytes() for i, j in zip(cut, cut[1:])], pa.binary())}
 
 
-def pick_texts(docs: DataFrame, ids: DataFrame, small: int = 1_000_000) -> DataFrame:
-    """The rows of ``docs`` with the given ids; up to ``small`` ids travel by broadcast, more by a shuffle."""
-    return docs.join(F.broadcast(ids) if ids.count() <= small else ids, "doc_id", "left_semi")
-
-
 def repeated_places(docs: DataFrame, depth: int = 100, width: int = 40) -> DataFrame:
     """``(doc_id, starts, counts, singles)``: where windows start that also start earlier, in runs or packed one by one."""
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, plan_bytes(docs) // (4 << 20))
@@ -167,8 +162,7 @@ def drop_repeats(docs: DataFrame, depth: int = 100, carry: bool = False) -> Data
 
     schema = f"doc_id long, data binary, n_bytes long, n_removed long, n_spans long, more {docs.schema['more'].dataType.simpleString()}"
     touched = pick_texts(docs, places.select("doc_id")).join(places, "doc_id")
-    ids = places.select("doc_id")
-    rest = docs.join(F.broadcast(ids) if ids.count() <= 1_000_000 else ids, "doc_id", "left_anti")
+    rest = pick_texts(docs, places.select("doc_id"), keep=False)
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     same = rest.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"), size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), "more")
     both = map_rows(touched.select("doc_id", "starts", "counts", "singles", "more", "text"), cut, schema).unionByName(same)

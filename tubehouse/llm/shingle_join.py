@@ -29,11 +29,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, mix, regroup, text_blocks
-from tubehouse.llm.tables import NO_ID, plan_bytes, read_table, with_ids
+from tubehouse.llm.tables import NO_ID, pick_texts, plan_bytes, read_table, with_ids
 from tubehouse.operators.components import connected_components
 
 WIDTH = 5
@@ -92,42 +92,40 @@ def frequent_shingles(docs: DataFrame, sample_rows: int = 5000, least: int = 3,
     return np.sort(rows["s"].to_numpy(np.int64).view(np.uint64))
 
 
-def first_parts(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """``(doc_id, n, same, part)`` per text: set size, the whole set's fingerprint, and its first part."""
+def set_sizes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(doc_id, n, same)`` per text: set size and the whole set's fingerprint."""
     def run(batches):
         import xxhash
 
         for b in batches:
-            rows = [(i, len(s), xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63, s[: len(s) - -(-percent * len(s) // 100) + 1].tobytes()) for i, s in shingle_sets(b, frequent)]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["doc_id", "n", "same", "part"])
+            rows = [(i, len(s), xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63) for i, s in shingle_sets(b, frequent)]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], names=["doc_id", "n", "same"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, same long, part binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, same long")
 
 
-def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) -> DataFrame:
-    """``(a, b, same, crowd)``: pairs of representatives and how many shingles of their first parts they share.
+def candidate_pairs(docs: DataFrame, frequent: np.ndarray, percent: int, buckets: int, crowd: int) -> DataFrame:
+    """``(a, b, same, crowd)``: pairs of texts and how many shingles of their first parts they share.
 
     A shingle with more than ``crowd`` documents pairs them with the smallest
     one only, and those rows carry the group's fingerprint in ``crowd``. How
     many such shingles a document has stands in a row that pairs it with itself.
     """
     def pack(batch):
-        part = [np.frombuffer(p, np.uint64) for p in batch["part"].to_pylist()]
-        lengths = [len(p) for p in part]
-        yield np.concatenate(part), {"doc": np.repeat(batch["doc_id"].to_numpy(), lengths), "n": np.repeat(batch["n"].to_numpy(), lengths)}
+        parts = [(i, s[: len(s) - -(-percent * len(s) // 100) + 1]) for i, s in shingle_sets(batch, frequent) if len(s)]
+        if parts:
+            yield np.concatenate([p for _, p in parts]), {"doc": np.repeat([i for i, _ in parts], [len(p) for _, p in parts])}
 
     def merge(x):
         order = np.lexsort((x["doc"], x["key"]))
-        key, doc, n = x["key"][order], x["doc"][order], x["n"][order].astype(np.int64)
+        key, doc = x["key"][order], x["doc"][order]
         cut = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
         size = np.diff(cut)
         pairs, found = [np.empty((0, 2), np.int64)], [np.empty((0, 4), np.int64)]
         for k in np.unique(size[(size > 1) & (size <= crowd)]):  # all groups of one size together
             rows = cut[:-1][size == k][:, None] + np.arange(k)
             a, b = np.triu_indices(k, 1)
-            a, b = rows[:, a].ravel(), rows[:, b].ravel()
-            near = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
-            pairs.append(np.stack((doc[a[near]], doc[b[near]]), 1))
+            pairs.append(np.stack((doc[rows[:, a].ravel()], doc[rows[:, b].ravel()]), 1))
         pairs, same = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
         found.append(np.column_stack((pairs, same, np.zeros(len(same), np.int64))))
         seen = set()
@@ -142,7 +140,7 @@ def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) ->
         a, b, same, g = np.concatenate(found).T
         return {"a": a, "b": b, "same": same, "crowd": g}
 
-    return regroup(sets.select("doc_id", "n", "part"), pack, {"doc": np.int64, "n": np.int32}, merge, "a long, b long, same long, crowd long", buckets)
+    return regroup(docs.select("doc_id", "text"), pack, {"doc": np.int64}, merge, "a long, b long, same long, crowd long", buckets)
 
 
 def first_part_counts(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -170,32 +168,33 @@ def likely_pairs(found: DataFrame, about: DataFrame, percent: int) -> DataFrame:
     return both.where(can_link(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
-def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragments: int = 4, small: int = 1_000_000) -> DataFrame:
+def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragments: int = 4) -> DataFrame:
     """``(a, b, same, union)`` of distinct pairs: overlaps counted per fragment of the global order, then summed.
 
-    The pairs' documents are picked by a broadcast join while they are at most
-    ``small`` ids, else by a shuffled one.
+    Each text sends its fragments to its pairs; a text with many pairs does so
+    in several rows of up to about a thousand.
     """
     def cut(batches):
         edges = np.arange(1, fragments, dtype=np.uint64) * np.uint64(2**63 // fragments)
-        for b in batches:
+        for b in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             out = []
-            for doc_id, s in shingle_sets(b, frequent):
+            for (_, s), wanted in zip(shingle_sets(b, frequent), b["pairs"].to_pylist()):
                 s = np.sort(s & ~TOP)
-                out += [(doc_id, k, len(s), part.tobytes()) for k, part in enumerate(np.split(s, np.searchsorted(s, edges)))]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=["doc", "fragment", "n", "part"])
+                parts = [part.tobytes() for part in np.split(s, np.searchsorted(s, edges))]
+                out += [(p["a"], p["b"], k, len(s), part) for p in wanted for k, part in enumerate(parts)]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=["a", "b", "fragment", "n", "part"])
 
     def overlap(batches):
         for b in batches:
-            same = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(b["x"].to_pylist(), b["y"].to_pylist())]
+            same = [len(np.intersect1d(*(np.frombuffer(p, np.uint64) for p in parts), assume_unique=True)) if len(parts) == 2 else 0 for parts in b["parts"].to_pylist()]
             yield pa.record_batch([b["a"], b["b"], b["n"], pa.array(same, pa.int64())], names=["a", "b", "n", "same"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= small else wanted
-    parts = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(cut, "doc long, fragment int, n long, part binary").checkpoint()
-    left = parts.select(F.col("doc").alias("a"), "fragment", F.col("n").alias("na"), F.col("part").alias("x"))
-    right = parts.select(F.col("doc").alias("b"), "fragment", F.col("n").alias("nb"), F.col("part").alias("y"))
-    both = pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"]).select("a", "b", (F.col("na") + F.col("nb")).alias("n"), "x", "y")
+    each = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    many = F.ceil(F.count("*").over(Window.partitionBy("doc_id")) / 1000)
+    wanted = each.withColumn("share", F.pmod(F.xxhash64("a", "b"), many)).groupBy("doc_id", "share").agg(F.collect_list(F.struct("a", "b")).alias("pairs")).checkpoint()
+    texts = pick_texts(docs, wanted.select("doc_id").distinct()).join(wanted, "doc_id").select("doc_id", "text", "pairs")
+    parts = texts.mapInArrow(cut, "a long, b long, fragment int, n long, part binary")
+    both = parts.groupBy("a", "b", "fragment").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")).select("a", "b", "n", "parts")
     counted = both.mapInArrow(overlap, "a long, b long, n long, same long").groupBy("a", "b").agg(F.first("n").alias("n"), F.sum("same").alias("same"))
     return counted.select("a", "b", "same", (F.col("n") - F.col("same")).alias("union"))
 
@@ -205,11 +204,12 @@ def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50) -> D
     docs = with_ids(docs).select("doc_id", "text")
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, plan_bytes(docs) // (4 << 20))
     frequent = frequent_shingles(docs)
-    sets = first_parts(docs, frequent, percent).checkpoint()
+    sets = set_sizes(docs, frequent).checkpoint()
     copies = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("a"))
-    equal = sets.where("n > 0").join(copies, ["same", "n"]).select("a", F.col("doc_id").alias("b")).where("a <> b")
-    ones = sets.where("n > 0").join(copies.select(F.col("a").alias("doc_id"), "same"), ["doc_id", "same"]).select("doc_id", "n", "part")
-    found = candidate_pairs(ones, percent, buckets, crowd).checkpoint()
+    equal = sets.where("n > 0").join(copies, ["same", "n"]).select("a", F.col("doc_id").alias("b")).where("a <> b").distinct().checkpoint()
+    repeats = equal.select(F.col("b").alias("doc_id")).distinct()
+    ones = sets.where("n > 0").join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    found = candidate_pairs(pick_texts(docs, repeats, keep=False), frequent, percent, buckets, crowd).where("a <> b OR same > 0").checkpoint()
 
     def linked(tested: DataFrame) -> DataFrame:
         return tested.where(f"100 * same >= {percent} * union").select("a", "b")
