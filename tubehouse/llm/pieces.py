@@ -36,9 +36,13 @@ class PieceCodes:
 
     def learn(self, texts: list[str]) -> None:
         """Code the new pieces of many texts at once."""
+        self.learn_pieces(set().union(*map(split_pieces, texts)))
+
+    def learn_pieces(self, pieces: set[str]) -> None:
+        """Code those of the pieces that are new."""
         if len(self.known) > self.limit:
             self.known.clear()
-        new = [p for p in set().union(*map(split_pieces, texts)) if p not in self.known]
+        new = [p for p in pieces if p not in self.known]
         if new:
             self.known.update(zip(new, self.code(new)))
 

@@ -34,6 +34,8 @@ from tubehouse.llm.tables import plan_bytes, read_table
 from tubehouse.session import fresh_dir
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
+#: Marks that never share a token with a letter before them.
+MARKS = ".,;:!?|#$%&*"
 INDEX = "shard_no int, shard string, doc_id long, first long, n_tokens long"
 
 
@@ -111,7 +113,7 @@ def _place(path: str):
     return FileSystem.from_uri(path if "://" in path or path.startswith("file:") else os.path.abspath(path))
 
 
-def write_shards(docs: DataFrame, target: str, tokenizer: str, end_id: int = 0, shard_bytes: int = 32 << 20) -> DataFrame:
+def write_shards(docs: DataFrame, target: str, tokenizer: str, end_id: int = 0, shard_bytes: int = 64 << 20) -> DataFrame:
     """Write the ids of every row's whole ``text`` below ``target``; returns the index.
 
     ``tokenizer`` is a tokenizer's JSON text. ``shard_bytes`` is about how much
@@ -131,7 +133,16 @@ def write_shards(docs: DataFrame, target: str, tokenizer: str, end_id: int = 0,
         def encode(pieces: list[str]) -> list[bytes]:
             return [np.array(e.ids, "<u4").tobytes() for at in range(0, len(pieces), 4096) for e in coder.encode_batch_fast(pieces[at : at + 4096], add_special_tokens=False)]
 
-        codes, end = PieceCodes(encode), struct.pack("<I", end_id)
+        stems = PieceCodes(encode, 600_000)
+
+        def encode_stems(pieces: list[str]) -> list[bytes]:
+            """Marks after a letter are coded apart from it, so a word is coded once for all its marks."""
+            cut = [len(p.rstrip(MARKS)) for p in pieces]
+            cut = [k if k and p[k - 1].isalpha() else len(p) for k, p in zip(cut, pieces)]
+            stems.learn_pieces({p[:k] for k, p in zip(cut, pieces)} | {p[k:] for k, p in zip(cut, pieces)} - {""})
+            return [stems.known[p[:k]] + (stems.known[p[k:]] if k < len(p) else b"") for k, p in zip(cut, pieces)]
+
+        codes, end = PieceCodes(encode_stems, 600_000), struct.pack("<I", end_id)
         number, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids.zst"
         system, folder = _place(target)
         stream = writer = None
