@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, regroup, text_blocks
-from tubehouse.llm.tables import NO_ID, map_rows, pick_texts, plan_bytes, read_table, with_ids
+from tubehouse.llm.tables import NO_ID, map_rows, pick_texts, text_bytes, read_table, with_ids
 
 PLACE = {"doc": np.int64, "start": np.int32}
 
@@ -127,7 +127,7 @@ def compare_windows(x: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 def repeated_places(docs: DataFrame, depth: int = 100, width: int = 40) -> DataFrame:
     """``(doc_id, starts, counts, singles)``: where windows start that also start earlier, in runs or packed one by one."""
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, plan_bytes(docs) // (4 << 20))
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, text_bytes(docs) // (4 << 20))
     columns = {"whole": np.uint64, **PLACE, "count": np.int32}
     found = regroup(docs, lambda b: segments(b, depth, width), columns, compare_segments, "doc long, start int, count int, open boolean", buckets)
     by_doc = found.withColumnRenamed("doc", "doc_id").groupBy("doc_id", "open").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")).checkpoint()

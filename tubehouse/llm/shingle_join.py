@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, mix, regroup, text_blocks
-from tubehouse.llm.tables import NO_ID, pick_texts, plan_bytes, read_table, with_ids
+from tubehouse.llm.tables import NO_ID, pick_texts, text_bytes, read_table, with_ids
 from tubehouse.operators.components import connected_components
 
 WIDTH = 5
@@ -202,7 +202,7 @@ def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragme
 def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every row."""
     docs = with_ids(docs).select("doc_id", "text")
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, plan_bytes(docs) // (4 << 20))
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, text_bytes(docs) // (4 << 20))
     frequent = frequent_shingles(docs)
     sets = set_sizes(docs, frequent).checkpoint()
     copies = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("a"))

@@ -54,6 +54,10 @@ def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str | StructType,
     return df.mapInArrow(run, schema)
 
 
-def plan_bytes(df: DataFrame) -> int:
-    """Spark's own estimate of the input's size, for choosing how finely to split work."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def text_bytes(docs: DataFrame) -> int:
+    """About how large the input is, for choosing how finely to split work.
+
+    Spark knows the size of files; where it does not know, the texts are measured.
+    """
+    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < 2**60 else int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)

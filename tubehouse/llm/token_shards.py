@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubehouse.llm.pieces import PieceCodes
-from tubehouse.llm.tables import plan_bytes, read_table
+from tubehouse.llm.tables import text_bytes, read_table
 from tubehouse.session import fresh_dir
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -119,7 +119,7 @@ def write_shards(docs: DataFrame, target: str, tokenizer: str, end_id: int = 0,
     ``tokenizer`` is a tokenizer's JSON text. ``shard_bytes`` is about how much
     input goes to one shard.
     """
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-plan_bytes(docs) // shard_bytes))
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-text_bytes(docs) // shard_bytes))
     ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
