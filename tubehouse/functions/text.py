@@ -13,9 +13,14 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def simple_lower(text: Column | str) -> Column:
+    """Lower case letter by letter: a final capital sigma and a dotted capital I too map to one plain letter."""
+    return F.lower(F.translate(_c(text), "Σİ", "σi"))
+
+
 def name_key(text: Column | str) -> Column:
     """A comparison key: surrounding white space removed, then lower-cased."""
-    return F.lower(F.regexp_replace(_c(text), EDGE_SPACE, ""))
+    return simple_lower(F.regexp_replace(_c(text), EDGE_SPACE, ""))
 
 
 def normalized_tags(tags: Column | str) -> Column:

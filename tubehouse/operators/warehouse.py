@@ -56,6 +56,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table at ``path`` unless one exists; existing rows stay."""
     if path_exists(spark, path):
@@ -82,11 +87,6 @@ def commit(spark: SparkSession, warehouse: str, batch: str, run_key: str | None
     row.write.mode("append").parquet(commits_path(warehouse))
 
 
-def run_committed(spark: SparkSession, warehouse: str, run_key: str) -> bool:
-    """Whether a run with this key has already committed (so a repeat can skip it)."""
-    return committed(spark, warehouse).where(F.col("run_key") == run_key).limit(1).count() > 0
-
-
 def read_table(spark: SparkSession, warehouse: str, table: str, schema: StructType) -> DataFrame:
     """The committed rows of ``warehouse/table``, with their ``load_batch``."""
     path = f"{warehouse}/{table}"

@@ -24,7 +24,6 @@ from tubehouse.operators.warehouse import (
     new_batch_id,
     path_exists,
     read_table,
-    run_committed,
 )
 from tubehouse.plans.warehouse_load import (
     ARRIVAL,
@@ -69,8 +68,9 @@ def insert_if_absent(spark: SparkSession, pages: PageTables, warehouse: str, cut
     before = pages.map(lambda df: df.where(F.col("harvested_at") < ts))
     after = pages.map(lambda df: df.where(F.col("harvested_at") >= ts))
     seed_batch = new_batch_id()
-    seed = first_valid_videos(before)
     create_table_if_absent(spark, f"{warehouse}/videos", WAREHOUSE["videos"])
+    held = read_table(spark, warehouse, "videos", WAREHOUSE["videos"]).select("video_id")
+    seed = first_valid_videos(before).join(held, "video_id", "left_anti")
     append_rows(seed, f"{warehouse}/videos", WAREHOUSE["videos"], seed_batch)
     commit(spark, warehouse, seed_batch, "seed")
     appended = None
@@ -192,18 +192,15 @@ def _new_records(records: DataFrame, entity: str, new_pages: DataFrame) -> DataF
 
 def load_new_pages(
     spark: SparkSession, pages: PageTables, warehouse: str, arrived: DataFrame, run_key: str
-) -> DataFrame | None:
+) -> DataFrame:
     """Load the pages in ``arrived`` (``table_name, page_id, harvest_id``) that no committed run processed.
 
     The comment cap and arrival order are computed over every processed or
     newly arrived page of the touched harvests; only records with a new
     source page are loaded, so each rejected record is written once and a
-    stored key is never written again.  A run whose key already committed
-    is skipped, so a stopped run (or a replayed stream batch) can simply be
-    repeated.
+    stored key is never written again.  So a stopped run, or a replayed stream
+    batch, can simply be repeated, and pages that land later are never missed.
     """
-    if run_committed(spark, warehouse, run_key):
-        return None
     batch = new_batch_id()
     for table, schema in WAREHOUSE.items():
         create_table_if_absent(spark, f"{warehouse}/{table}", schema)
@@ -242,7 +239,7 @@ def arrivals(pages: PageTables) -> DataFrame:
 
 def load_increment(
     spark: SparkSession, pages: PageTables, warehouse: str, boundary: str | None, run_key: str
-) -> DataFrame | None:
+) -> DataFrame:
     """One incremental run over the pages landed up to ``boundary`` (``None``: all of them)."""
     arrived = arrivals(pages)
     if boundary is not None:

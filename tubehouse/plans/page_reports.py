@@ -16,10 +16,10 @@ from tubehouse.sources.pages import PageTables, distinct_pages
 
 
 def bad_durations(pages: PageTables) -> DataFrame:
-    """Video items whose duration does not convert, with the raw text (reason ``bad_duration``)."""
+    """Video items whose duration does not convert, with the raw text."""
     v = X.extract_videos(pages.video)
     return v.where(duration_seconds("duration").isNull()).select(
-        "harvest_id", "video_id", "duration", F.lit("bad_duration").alias("reject_reason")
+        "harvest_id", "video_id", "duration"
     )
 
 
@@ -80,7 +80,6 @@ def counter_growth(pages: PageTables) -> DataFrame:
         "video_id", F.col("view_count").alias("last_views"), F.col("harvested_at").alias("_t1")
     )
     harvests = valid.groupBy("video_id").agg(F.countDistinct("harvest_id").alias("_h")).where(F.col("_h") >= 2)
-    seconds = F.col("_t1").cast("long") - F.col("_t0").cast("long")
     return (
         first.join(last, "video_id")
         .join(harvests, "video_id", "left_semi")
@@ -89,7 +88,7 @@ def counter_growth(pages: PageTables) -> DataFrame:
             "first_views",
             "last_views",
             (F.col("last_views") - F.col("first_views")).alias("views_gained"),
-            F.floor(seconds / F.lit(86400)).cast("bigint").alias("days"),
+            F.expr("(unix_micros(_t1) - unix_micros(_t0)) div 86400000000").alias("days"),
         )
     )
 

@@ -214,7 +214,7 @@ SELECT harvest_id, list_pos, video_id, channel_id FROM video_raw"""
 VIDEO_DURATION_SECONDS = STORED + "SELECT harvest_id, video_id, duration, seconds FROM video_items_typed"
 
 REJECT_BAD_DURATIONS = STORED + """
-SELECT harvest_id, video_id, duration, 'bad_duration' AS reject_reason FROM video_items_typed WHERE seconds IS NULL"""
+SELECT harvest_id, video_id, duration FROM video_items_typed WHERE seconds IS NULL"""
 
 LATE_PAGES = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, page_id, harvest_id,

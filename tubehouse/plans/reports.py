@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubehouse.functions.text import name_key, normalized_tags
+from tubehouse.functions.text import name_key, normalized_tags, simple_lower
 from tubehouse.plans.warehouse_load import Stored
 
 
@@ -185,7 +185,7 @@ def upload_hour_weekday(stored: Stored) -> DataFrame:
 
 def search_comments(stored: Stored, term: str = "free") -> DataFrame:
     """Stored comments whose text contains ``term``, case-insensitively."""
-    hit = F.lower(F.col("comment_text")).contains(F.lower(F.lit(term)))
+    hit = simple_lower("comment_text").contains(simple_lower(F.lit(term)))
     return stored.comments.where(hit).select("comment_id", "video_id")
 
 

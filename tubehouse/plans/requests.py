@@ -24,7 +24,7 @@ def _is_blank(c) -> F.Column:
 
 def new_channels(requests: DataFrame, known: DataFrame) -> DataFrame:
     """Distinct requested refs, compared exactly, that no harvest or bundle holds yet."""
-    asked = requests.where(~_is_blank(F.col("channel_ref")))
+    asked = requests.where(F.col("channel_ref") != "")
     fresh = asked.join(known, asked["channel_ref"] == known["channel_id"], "left_anti")
     return fresh.groupBy("channel_ref").agg(
         F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_requested_at")

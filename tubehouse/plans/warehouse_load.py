@@ -199,6 +199,9 @@ def write_batch(
             "reject_reason",
             "raw_json",
         )
+        known = read_table(spark, warehouse, "rejects", REJECTS).select(REJECTS.fieldNames()).alias("k")
+        same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in REJECTS.fieldNames()]
+        rejects = rejects.alias("r").join(known, same, "left_anti")  # a rerun adds none again
         # Rejects first: appending to the table invalidates cached plans that read it.
         append_rows(rejects, f"{warehouse}/rejects", REJECTS, batch)
         append_rows(df.where(F.col("status") == "inserted"), f"{warehouse}/{table}", WAREHOUSE[table], batch)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tubehouse.operators.dedupe import last_wins
+from tubehouse.operators.warehouse import is_folder
 from tubehouse.plans.loads import load_new_pages, stored_row_counts
 from tubehouse.schemas import PAGE_SCHEMAS
 from tubehouse.sources.pages import PageTables, read_pages
@@ -30,10 +31,12 @@ COUNTS = StructType(
 
 def page_stream(spark: SparkSession, folder: str, kind: str, max_files: int | None = None) -> DataFrame:
     """A file stream over ``<folder>/<kind>.parquet`` (a file, or a folder of part files)."""
-    reader = spark.readStream.schema(PAGE_SCHEMAS[kind])
+    reader, path = spark.readStream.schema(PAGE_SCHEMAS[kind]), f"{folder.rstrip('/')}/{kind}.parquet"
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{kind}*").option("recursiveFileLookup", "true").parquet(folder)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{kind}.parquet").parquet(folder)
 
 
 def hour_of(ts) -> F.Column:
@@ -91,10 +94,10 @@ def run_warehouse_stream(
     """Keep the four warehouse tables current from the five page streams.
 
     Each micro-batch lists the pages that arrived; the batch function loads
-    their records (keys never updated once stored) and commits under the
-    batch id, so a replayed batch is skipped.
+    their records from a fresh listing of the folder (keys are never updated
+    once stored). Pages already processed are left out, so a replayed batch or
+    a new checkpoint adds nothing twice and misses nothing.
     """
-    static = read_pages(spark, source)
     arrivals = reduce(
         DataFrame.unionByName,
         [
@@ -104,7 +107,7 @@ def run_warehouse_stream(
     )
 
     def load(df: DataFrame, epoch: int) -> None:
-        load_new_pages(spark, static, warehouse, df, f"stream-batch-{epoch:08d}")
+        load_new_pages(spark, read_pages(spark, source), warehouse, df, f"stream-batch-{epoch:08d}")
 
     q = arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
