@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, mix, regroup, text_blocks
@@ -170,31 +170,26 @@ def likely_pairs(found: DataFrame, about: DataFrame, percent: int) -> DataFrame:
 
 def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragments: int = 4) -> DataFrame:
     """``(a, b, same, union)`` of distinct pairs: overlaps counted per fragment of the global order, then summed.
-
-    Each text sends its fragments to its pairs; a text with many pairs does so
-    in several rows of up to about a thousand.
     """
     def cut(batches):
         edges = np.arange(1, fragments, dtype=np.uint64) * np.uint64(2**63 // fragments)
-        for b in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+        for b in batches:
             out = []
-            for (_, s), wanted in zip(shingle_sets(b, frequent), b["pairs"].to_pylist()):
+            for doc_id, s in shingle_sets(b, frequent):
                 s = np.sort(s & ~TOP)
-                parts = [part.tobytes() for part in np.split(s, np.searchsorted(s, edges))]
-                out += [(p["a"], p["b"], k, len(s), part) for p in wanted for k, part in enumerate(parts)]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=["a", "b", "fragment", "n", "part"])
+                out += [(doc_id, k, len(s), part.tobytes()) for k, part in enumerate(np.split(s, np.searchsorted(s, edges)))]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=["doc", "fragment", "n", "part"])
 
     def overlap(batches):
         for b in batches:
-            same = [len(np.intersect1d(*(np.frombuffer(p, np.uint64) for p in parts), assume_unique=True)) if len(parts) == 2 else 0 for parts in b["parts"].to_pylist()]
+            same = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(b["x"].to_pylist(), b["y"].to_pylist())]
             yield pa.record_batch([b["a"], b["b"], b["n"], pa.array(same, pa.int64())], names=["a", "b", "n", "same"])
 
-    each = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    many = F.ceil(F.count("*").over(Window.partitionBy("doc_id")) / 1000)
-    wanted = each.withColumn("share", F.pmod(F.xxhash64("a", "b"), many)).groupBy("doc_id", "share").agg(F.collect_list(F.struct("a", "b")).alias("pairs")).checkpoint()
-    texts = pick_texts(docs, wanted.select("doc_id").distinct()).join(wanted, "doc_id").select("doc_id", "text", "pairs")
-    parts = texts.mapInArrow(cut, "a long, b long, fragment int, n long, part binary")
-    both = parts.groupBy("a", "b", "fragment").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")).select("a", "b", "n", "parts")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    parts = pick_texts(docs.select("doc_id", "text"), wanted).mapInArrow(cut, "doc long, fragment int, n long, part binary").checkpoint()
+    left = parts.select(F.col("doc").alias("a"), "fragment", F.col("n").alias("na"), F.col("part").alias("x"))
+    right = parts.select(F.col("doc").alias("b"), "fragment", F.col("n").alias("nb"), F.col("part").alias("y"))
+    both = pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"]).select("a", "b", (F.col("na") + F.col("nb")).alias("n"), "x", "y")
     counted = both.mapInArrow(overlap, "a long, b long, n long, same long").groupBy("a", "b").agg(F.first("n").alias("n"), F.sum("same").alias("same"))
     return counted.select("a", "b", "same", (F.col("n") - F.col("same")).alias("union"))
 
