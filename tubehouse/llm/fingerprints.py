@@ -67,7 +67,7 @@ def regroup(
         arrays = {c: np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in {"key": np.uint64, **columns}.items()}
         return pa.table(merge(arrays))
 
-    packed = df.mapInArrow(split, "bucket int, key binary, " + ", ".join(f"{c} binary" for c in columns))
+    packed = df.mapInArrow(split, "bucket int, " + ", ".join(f"{c} binary" for c in ("key", *columns)))
     return packed.groupBy("bucket").applyInArrow(join, schema)
 
 

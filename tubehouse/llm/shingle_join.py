@@ -11,10 +11,11 @@ the candidates, the global order is cut into fragments: each fragment counts
 the overlap of its part of both sets, and the sums per pair decide.
 
 Groups of copies do not multiply. Equal sets are joined to one representative
-first. A shingle that many documents share compares them with one leader; what
-then lies in different components is compared in a second pass. Pairs are left
-out only where their sizes and first parts rule a link out. So no link between
-different texts is lost, and crowds of copies stay linear.
+first. A shingle that many documents share pairs them with one leader only.
+Each document is then compared with its likeliest partner, and after that only
+with those that still lie in another component. Pairs are left out only where
+their sizes and first parts rule a link out. So no link between different texts
+is lost, and crowds of copies stay linear.
 
 Words are runs without space, tab, line breaks, vertical tab or form feed, A to
 Z in lower case. Cases: a text with one to four words is one shingle; a null or
@@ -43,12 +44,13 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.array([pow(0xD6E8FEB86659FD93, k, 2**64) for k in range(1, WIDTH + 1)], np.uint64)
 TOP = np.uint64(1 << 63)
+SLOT_BITS = 26
 
 
 def shingle_sets(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each text's id and its distinct shingles, in the global order.
 
-    A shingle's top bit says whether it is in ``frequent`` (sorted).
+    A shingle's top bit says whether its slot in ``frequent`` is marked.
     """
     for ids, data, start in text_blocks(batch):
         data = _LOWER[data]
@@ -68,28 +70,35 @@ def shingle_sets(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[
                 yield doc_id, _ordered(mix(np.sum(words[a:b] * _STEP[: b - a], keepdims=True) + np.uint64(b - a)), frequent) if b > a else every[:0]
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return shingles >> np.uint64(63 - SLOT_BITS)
+
+
 def _ordered(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     shingles = shingles >> np.uint64(1)
     if frequent.size:
-        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        shingles[frequent[at] == shingles] |= TOP
+        slot = _slots(shingles)
+        shingles |= (frequent[slot >> np.uint64(6)] >> (slot & np.uint64(63))) << np.uint64(63)
     return shingles
 
 
-def frequent_shingles(docs: DataFrame, sample_rows: int = 5000, least: int = 3, most: int = 500_000) -> np.ndarray:
-    """Shingles that ``least`` texts or more of a bounded sample share.
+def frequent_shingles(docs: DataFrame, buckets: int, share: float = 0.125, least: int = 3) -> np.ndarray:
+    """A bit for each of 2**26 slots: whether ``least`` texts or more of a ``share`` of all hold one of its shingles.
 
-    They only set the global order, which may be any; the join is exact with all.
+    The bits only set the global order, which may be any; the join is exact with all.
     """
-    def shingles(batches):
-        for b in batches:
-            for _, s in shingle_sets(b, np.empty(0, np.uint64)):
-                yield pa.record_batch({"s": s.view(np.int64)})
+    def pack(batch):
+        yield np.concatenate([s for _, s in shingle_sets(batch, np.empty(0, np.uint64))]), {}
 
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    counted = docs.select("doc_id", "text").sample(share, seed=5).mapInArrow(shingles, "s long").groupBy("s").count()
-    rows = counted.where(F.col("count") >= least).orderBy(F.desc("count"), "s").limit(most).select("s").toPandas()
-    return np.sort(rows["s"].to_numpy(np.int64).view(np.uint64))
+    def merge(x):
+        key = np.sort(x["key"])
+        return {"slot": np.unique(_slots(key[least - 1 :][key[least - 1 :] == key[: len(key) - least + 1]])).astype(np.int64)}
+
+    slots = regroup(docs.select("doc_id", "text").sample(share, seed=5), pack, {}, merge, "slot long", buckets)
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")).toPandas()
+    marked = np.zeros(2**SLOT_BITS // 64, np.uint64)
+    marked[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return marked
 
 
 def first_parts(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
@@ -107,9 +116,10 @@ def first_parts(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
 def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) -> DataFrame:
     """``(a, b, same, crowd)``: pairs of representatives and how many shingles of their first parts they share.
 
-    A shingle with more than ``crowd`` documents pairs them with the smallest
-    one only, and those rows carry the group's fingerprint in ``crowd``. How
-    many such shingles a document has stands in a row that pairs it with itself.
+    A shingle with more than ``crowd`` documents pairs them, the smallest one
+    too, with the smallest one only, and those rows carry the group's
+    fingerprint in ``crowd``. How many such shingles a document has stands in a
+    row that pairs it with itself and has no ``crowd``.
     """
     def pack(batch):
         part = [np.frombuffer(p, np.uint64) for p in batch["part"].to_pylist()]
@@ -130,13 +140,11 @@ def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) ->
             pairs.append(np.stack((doc[a[near]], doc[b[near]]), 1))
         pairs, same = np.unique(np.concatenate(pairs), axis=0, return_counts=True)
         found.append(np.column_stack((pairs, same, np.zeros(len(same), np.int64))))
-        seen = set()
+        crowds = {}
         for i in np.flatnonzero(size > crowd):
             members = doc[cut[i] : cut[i + 1]]
-            group = hash(members.tobytes())
-            if group not in seen:
-                seen.add(group)
-                found.append(np.stack([np.full(len(members) - 1, members[0]), members[1:], np.zeros(len(members) - 1, np.int64), np.full(len(members) - 1, group | 1)], 1))
+            crowds.setdefault(hash(members.tobytes()) | 1, [members, 0])[1] += 1
+        found += [np.column_stack((np.full(len(m), m[0]), m, np.full(len(m), times), np.full(len(m), group))) for group, (m, times) in crowds.items()]
         own, times = np.unique(doc[np.repeat(size > crowd, size)], return_counts=True)
         found.append(np.column_stack((own, own, times, np.zeros(len(own), np.int64))))
         a, b, same, g = np.concatenate(found).T
@@ -147,27 +155,32 @@ def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) ->
 
 def first_part_counts(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Per representative: set size, crowded shingles in its first part, and shingles after that part."""
-    crowded = found.where("a = b").groupBy(F.col("a").alias("doc_id")).agg(F.sum("same").alias("crowded"))
+    crowded = found.where("a = b AND crowd = 0").groupBy(F.col("a").alias("doc_id")).agg(F.sum("same").alias("crowded"))
     return sets.select("doc_id", "n").join(crowded, "doc_id", "left").select(
         "doc_id", "n", F.coalesce("crowded", F.lit(0)).alias("crowded"), (F.ceil(F.col("n") * percent / 100) - 1).alias("rest"))
 
 
-def can_link(percent: int, same: str = "same") -> Column:
+def can_link(percent: int, same: str) -> Column:
     """Whether the first parts of a and b share enough for the whole sets to link.
 
     Of two first parts, one ends earlier in the global order. What the sets
     share up to there lies in both parts, and beyond it that set has only its
-    rest. Shingles of crowds count as shared.
+    rest.
     """
-    most = f"{same} + least(a.crowded, b.crowded) + greatest(a.rest, b.rest)"
-    return F.expr(f"{100 + percent} * ({most}) >= {percent} * (a.n + b.n)")
+    return F.expr(f"{100 + percent} * ({same} + greatest(a.rest, b.rest)) >= {percent} * (a.n + b.n)")
 
 
-def likely_pairs(found: DataFrame, about: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs ``(a, b)`` that can link."""
-    pairs = found.where("a <> b").groupBy(F.col("a").alias("x"), F.col("b").alias("y")).agg(F.sum("same").alias("same"))
+def likely_pairs(shared: DataFrame, about: DataFrame, percent: int, same: str = "same") -> DataFrame:
+    """The pairs ``(a, b, same)`` of ``shared`` that can link; ``same`` is summed per pair."""
+    pairs = shared.where("a <> b").groupBy(F.col("a").alias("x"), F.col("b").alias("y")).agg(F.sum("same").alias("same"))
     both = pairs.join(about.alias("a"), F.col("x") == F.col("a.doc_id")).join(about.alias("b"), F.col("y") == F.col("b.doc_id"))
-    return both.where(can_link(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    return both.where(can_link(percent, same)).select(F.col("x").alias("a"), F.col("y").alias("b"), "same")
+
+
+def likeliest_partners(found: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """For each document the smaller one ``(a, b)`` that shares most of its first part, if the two can link."""
+    pairs = likely_pairs(found, about, percent, "same + least(a.crowded, b.crowded)")
+    return pairs.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b")
 
 
 def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragments: int = 4, small: int = 1_000_000) -> DataFrame:
@@ -204,40 +217,43 @@ def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50) -> D
     """``(doc_id, n_shingles, component_id)`` of every row."""
     docs = with_ids(docs).select("doc_id", "text")
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, text_bytes(docs) // (4 << 20))
-    frequent = frequent_shingles(docs)
+    frequent = frequent_shingles(docs, buckets)
     sets = first_parts(docs, frequent, percent).checkpoint()
     copies = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("a"))
     equal = sets.where("n > 0").join(copies, ["same", "n"]).select("a", F.col("doc_id").alias("b")).where("a <> b")
     ones = sets.where("n > 0").join(copies.select(F.col("a").alias("doc_id"), "same"), ["doc_id", "same"]).select("doc_id", "n", "part")
     found = candidate_pairs(ones, percent, buckets, crowd).checkpoint()
 
-    def linked(tested: DataFrame) -> DataFrame:
-        return tested.where(f"100 * same >= {percent} * union").select("a", "b")
+    def linked(pairs: DataFrame) -> DataFrame:
+        return similarities(pairs.checkpoint(), docs, frequent).where(f"100 * same >= {percent} * union").select("a", "b")
 
     about = first_part_counts(found, ones, percent).checkpoint()
-    links = equal.unionByName(linked(similarities(likely_pairs(found, about, percent).checkpoint(), docs, frequent))).checkpoint()
+    links = equal.unionByName(linked(likeliest_partners(found, about, percent))).checkpoint()
     components = connected_components(links).checkpoint()
-    rest = crowded_pairs(found.where("crowd <> 0"), about, components, percent).checkpoint()
-    if not rest.isEmpty():
-        components = connected_components(links.unionByName(linked(similarities(rest, docs, frequent)))).checkpoint()
+    apart = pairs_apart(found, about, components, percent).checkpoint()
+    if not apart.isEmpty():
+        components = connected_components(components.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(linked(apart))).checkpoint()
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def crowded_pairs(crowds: DataFrame, about: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a crowd's members that can link but are not in one component yet.
+def pairs_apart(found: DataFrame, about: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that can link but do not lie in one component yet.
 
-    Members of the leader's component need no comparison among themselves, so a
-    crowd of copies gives no pairs.
+    Members of a crowd that are in its leader's component need no comparison
+    among themselves, so a crowd of copies gives no pairs.
     """
-    member = crowds.select("crowd", F.col("a").alias("leader"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    member = member.join(about, "doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(
-        components.select(F.col("node").alias("leader"), F.col("component").alias("main")), "leader", "left")
-    member = member.withColumn("component", F.coalesce("component", "doc_id")).withColumn("main", F.coalesce("main", "leader")).drop("leader").checkpoint()
-    apart = member.where("component <> main").alias("a")
-    other = (F.col("a.crowd") == F.col("b.crowd")) & (F.col("a.component") != F.col("b.component"))
-    return apart.join(member.alias("b"), other & can_link(percent, "0")).select(
-        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+    placed = about.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    place = placed.select("doc_id", "component")
+    member = found.where("crowd <> 0").groupBy("crowd", F.col("a").alias("leader"), F.col("b").alias("doc_id")).agg(F.sum("same").alias("same"))
+    member = member.join(placed, "doc_id").join(place.toDF("leader", "main"), "leader").checkpoint()
+    once = (F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))
+    other = (F.col("a.crowd") == F.col("b.crowd")) & (F.col("a.component") != F.col("b.component")) & once
+    crowded = member.where("component <> main").alias("a").join(member.alias("b"), other & can_link(percent, "least(a.crowded, b.crowded)")).select(
+        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"), "a.same")
+    single = found.where("crowd = 0").join(place.toDF("a", "x"), "a").join(place.toDF("b", "y"), "b").where("x <> y")
+    pairs = likely_pairs(crowded, about, percent).unionByName(likely_pairs(single, about, percent, "same + least(a.crowded, b.crowded)"))
+    return pairs.select("a", "b").distinct()
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
