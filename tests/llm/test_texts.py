@@ -76,6 +76,16 @@ def test_components_match_brute_force(docs, rows, crowd):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), own[i]) for i, s in sets.items()}
 
 
+def test_repeated_rows_and_ids_make_no_links(spark):
+    from tubehouse.llm.shingle_join import shingle_components
+
+    half = [f"w{k}" for k in range(60)]
+    text, other = " ".join(half), " ".join(half[:40] + [f"x{k}" for k in range(20)])
+    docs = spark.createDataFrame([(5, text), (5, text), (5, other), (7, " ".join(half[:45] + ["y"] * 3)), (9, text + " end")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in shingle_components(docs).collect())
+    assert got == [(5, 5), (5, 5), (5, 5), (7, 7), (9, 5)]
+
+
 def test_coding_matches_the_tokenizer_library_and_round_trips(docs, rows):
     import tiktoken
 

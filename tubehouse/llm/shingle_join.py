@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, mix, regroup, text_blocks
-from tubehouse.llm.tables import NO_ID, text_bytes, read_table, with_ids
+from tubehouse.llm.tables import NO_ID, pick_texts, read_table, text_bytes, with_ids
 from tubehouse.operators.components import connected_components
 
 WIDTH = 5
@@ -183,52 +183,56 @@ def likeliest_partners(found: DataFrame, about: DataFrame, percent: int) -> Data
     return pairs.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b")
 
 
-def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragments: int = 4, small: int = 1_000_000) -> DataFrame:
+def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragments: int = 4) -> DataFrame:
     """``(a, b, same, union)`` of distinct pairs: overlaps counted per fragment of the global order, then summed.
 
-    The pairs' documents are picked by a broadcast join while they are at most
-    ``small`` ids, else by a shuffled one.
+    Both sides are cut from the texts again, which costs less than storing them.
     """
-    def cut(batches):
+    def cut(batches, names):
         edges = np.arange(1, fragments, dtype=np.uint64) * np.uint64(2**63 // fragments)
         for b in batches:
             out = []
             for doc_id, s in shingle_sets(b, frequent):
                 s = np.sort(s & ~TOP)
-                out += [(doc_id, k, len(s), part.tobytes()) for k, part in enumerate(np.split(s, np.searchsorted(s, edges)))]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=["doc", "fragment", "n", "part"])
+                which = int(s.sum()) - 2**63  # tells texts with one id apart
+                out += [(doc_id, which, k, len(s), part.tobytes()) for k, part in enumerate(np.split(s, np.searchsorted(s, edges)))]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))], names=names)
 
     def overlap(batches):
         for b in batches:
             same = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(b["x"].to_pylist(), b["y"].to_pylist())]
-            yield pa.record_batch([b["a"], b["b"], b["n"], pa.array(same, pa.int64())], names=["a", "b", "n", "same"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= small else wanted
-    parts = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(cut, "doc long, fragment int, n long, part binary").checkpoint()
-    left = parts.select(F.col("doc").alias("a"), "fragment", F.col("n").alias("na"), F.col("part").alias("x"))
-    right = parts.select(F.col("doc").alias("b"), "fragment", F.col("n").alias("nb"), F.col("part").alias("y"))
-    both = pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"]).select("a", "b", (F.col("na") + F.col("nb")).alias("n"), "x", "y")
-    counted = both.mapInArrow(overlap, "a long, b long, n long, same long").groupBy("a", "b").agg(F.first("n").alias("n"), F.sum("same").alias("same"))
+            yield pa.record_batch([b["a"], b["b"], b["u"], b["v"], b["n"], pa.array(same, pa.int64())], names=["a", "b", "u", "v", "n", "same"])
+
+    def parts(side: str, which: str, n: str, part: str) -> DataFrame:
+        cutting = pick_texts(docs, pairs.select(F.col(side).alias("doc_id")).distinct()).select("doc_id", "text")
+        return cutting.mapInArrow(lambda batches: cut(batches, [side, which, "fragment", n, part]), f"{side} long, {which} long, fragment int, {n} long, {part} binary")
+
+    both = pairs.select("a", "b").join(parts("a", "u", "na", "x"), "a").join(parts("b", "v", "nb", "y"), ["b", "fragment"]).select("a", "b", "u", "v", (F.col("na") + F.col("nb")).alias("n"), "x", "y")
+    counted = both.mapInArrow(overlap, "a long, b long, u long, v long, n long, same long").groupBy("a", "b", "u", "v").agg(
+        F.first("n").alias("n"), F.expr(f"sum(same) * {fragments} DIV count(*)").alias("same"))  # a repeated row repeats every fragment
     return counted.select("a", "b", "same", (F.col("n") - F.col("same")).alias("union"))
 
 
-def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` of every row."""
+def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50, small: int = 1_000_000) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` of every row.
+
+    Up to ``small`` copies are taken out by a broadcast join, more by a shuffled one.
+    """
     docs = with_ids(docs).select("doc_id", "text")
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, text_bytes(docs) // (4 << 20))
     frequent = frequent_shingles(docs, buckets)
     sets = first_parts(docs, frequent, percent).checkpoint()
     copies = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("a"))
-    equal = sets.where("n > 0").join(copies, ["same", "n"]).select("a", F.col("doc_id").alias("b")).where("a <> b")
-    ones = sets.where("n > 0").join(copies.select(F.col("a").alias("doc_id"), "same"), ["doc_id", "same"]).select("doc_id", "n", "part")
+    equal = sets.where("n > 0").join(copies, ["same", "n"]).select("a", F.col("doc_id").alias("b"), "same").where("a <> b").checkpoint()
+    others = equal.select(F.col("b").alias("doc_id"), "same")
+    ones = sets.where("n > 0").join(F.broadcast(others) if others.count() <= small else others, ["doc_id", "same"], "left_anti")
     found = candidate_pairs(ones, percent, buckets, crowd).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         return similarities(pairs.checkpoint(), docs, frequent).where(f"100 * same >= {percent} * union").select("a", "b")
 
     about = first_part_counts(found, ones, percent).checkpoint()
-    links = equal.unionByName(linked(likeliest_partners(found, about, percent))).checkpoint()
+    links = equal.select("a", "b").unionByName(linked(likeliest_partners(found, about, percent))).checkpoint()
     components = connected_components(links).checkpoint()
     apart = pairs_apart(found, about, components, percent).checkpoint()
     if not apart.isEmpty():
