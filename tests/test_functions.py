@@ -77,3 +77,10 @@ def test_zoneless_timestamp_ignores_session_zone(spark, zone):
 def test_name_key(spark):
     df = spark.createDataFrame([(" Tobri TV ",), ("tobri tv",), ("TOBRI TV　",), (None,)], "s string")
     assert [r.k for r in df.select(name_key("s").alias("k")).collect()] == ["tobri tv", "tobri tv", "tobri tv", None]
+
+
+def test_text_with_a_final_line_break_does_not_convert(spark):
+    from tubehouse.functions.casts import bigint_text, is_bad_bigint
+
+    rows = spark.createDataFrame([("12",), ("12\n",)], "s string").select(bigint_text("s").alias("n"), is_bad_bigint("s").alias("bad")).collect()
+    assert [(r.n, r.bad) for r in rows] == [(12, False), (None, True)]
