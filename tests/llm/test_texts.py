@@ -138,6 +138,19 @@ def test_reworded_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(5)}
 
 
+@pytest.mark.parametrize("documents", [100, 10_000, 3_000_000, 1_000_000_000])
+def test_new_words_hide_no_item_in_a_corpus_of_any_size(documents):
+    from tubehouse.llm.latent_leaks import Benchmark
+
+    bench = Benchmark([(k, prose(200 + k, 40), None) for k in range(20)], 0.25)
+    bench.weigh(np.full(bench.unknown, documents // 10), documents)
+    for k, item in enumerate(bench.items):
+        leak = item.copy()
+        leak[random.Random(k).sample(range(len(item)), len(item) // 4)] = bench.unknown
+        own = dict(zip(np.unique(item).tolist(), bench.unit(item).tolist()))
+        assert max(sum(own.get(t, 0) * w for t, w in zip(part.tolist(), row.tolist())) for _, part, row in bench.passages(leak)) >= bench.cosine
+
+
 def test_longest_common_subsequence():
     from tubehouse.llm.latent_leaks import common_words
 
