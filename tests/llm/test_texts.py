@@ -138,6 +138,16 @@ def test_reworded_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(5)}
 
 
+def test_long_benchmark_items_are_found(spark):
+    from tubehouse.llm.latent_leaks import find_leaks
+
+    items = [(k, prose(400 + k, n)) for k, n in enumerate((60, 300, 600, 900))]
+    leaks = [(k, f"{prose(k, 60)} {t} {prose(50 + k, 60)}") for k, t in items] + [(10 + k, changed(t, k, len(t.split()) // 5)) for k, t in items]
+    clean = [(100 + k, prose(500 + k, 900)) for k in range(10)]
+    found = find_leaks(spark.createDataFrame(leaks + clean, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d + k, k) for k in range(4) for d in (0, 10)}
+
+
 @pytest.mark.parametrize("documents", [100, 10_000, 3_000_000, 1_000_000_000])
 def test_new_words_hide_no_item_in_a_corpus_of_any_size(documents):
     from tubehouse.llm.latent_leaks import Benchmark
