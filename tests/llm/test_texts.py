@@ -58,6 +58,16 @@ def test_repeated_strings_match_brute_force(docs, rows):
         assert got[i].n_removed == gone.sum() and got[i].same == "z"
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, shared):
+    from tubehouse.llm.repeated_bytes import drop_repeats
+
+    first, other = prose(1, 60), prose(2, 60)
+    rows = [(-5 if shared else None, first), (shared, other), (shared, first + " end"), (shared, prose(3, 60))]
+    got = {bytes(r.data).decode(): r.n_removed for r in drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[other] == 0 and got[prose(3, 60)] == 0 and sum(got.values()) == len(first) and len(got) == 4
+
+
 @pytest.mark.parametrize("crowd", [50, 2])
 def test_components_match_brute_force(docs, rows, crowd):
     from tubehouse.llm.shingle_join import shingle_components

@@ -2,7 +2,8 @@
 
 Texts are UTF-8 bytes. A byte goes if some string of ``depth`` bytes that
 covers it also starts earlier: in a document with a smaller id, or earlier in
-the same one. Strings never cross documents and are judged on the input.
+the same one. Different texts with one id are documents of their own, in the
+order of their fingerprints. Strings never cross documents and are judged on the input.
 
 A suffix array of the whole corpus would be many times its size, so suffixes
 are compared only where they can tie. Every window of ``depth`` bytes has an
@@ -19,7 +20,7 @@ Copies thus cost one small entry per segment, however many there are, and
 buckets hold about equal shares. Equality is by 64-bit fingerprints.
 
 Cases: a null or empty text, or one shorter than ``depth``, loses nothing; rows
-with equal ``doc_id`` are one document and are not repeats of each other; a
+with equal ``doc_id`` and text are one document and are not repeats of each other; a
 null ``doc_id`` counts as the smallest; an empty table gives no rows; further
 columns are ignored.
 """
@@ -36,7 +37,9 @@ from pyspark.sql import functions as F
 from tubehouse.llm.fingerprints import RunHashes, regroup, text_blocks
 from tubehouse.llm.tables import NO_ID, map_rows, pick_texts, text_bytes, read_table, with_ids
 
-PLACE = {"doc": np.int64, "start": np.int32}
+PLACE = {"doc": np.int64, "copy": np.int64, "start": np.int32}
+#: What tells documents apart: ``copy`` is the text's fingerprint where texts share an id, else 0.
+DOCUMENT = ["doc_id", "copy"]
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -50,8 +53,9 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(batch: pa.RecordBatch, depth: int, width: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """Anchor, whole fingerprint, document, first window and number of windows of each segment."""
-    for ids, data, start in text_blocks(batch, 2 << 20):
+    """Anchor, whole fingerprint, document, first window and number of windows of each segment of ``(doc_id, copy, text)``."""
+    docs, copies = batch[0].to_numpy(), batch[1].to_numpy()
+    for rows, data, start in text_blocks(pa.record_batch([pa.array(range(len(docs)), pa.int64()), batch[2]], names=["row", "text"]), 2 << 20):
         n = len(data) - depth + 1
         if n <= 0:
             continue
@@ -70,7 +74,8 @@ def segments(batch: pa.RecordBatch, depth: int, width: int) -> Iterator[tuple[np
             continue
         last = np.flatnonzero(inside[:n] & (np.append(new[1:], True) | ~inside[1:]))
         of = np.searchsorted(start, first, "right") - 1
-        yield strings[anchor[first]], {"whole": runs.runs(first, last + depth), "doc": ids[of], "start": first - start[of], "count": last + 1 - first}
+        row = rows[of]
+        yield strings[anchor[first]], {"whole": runs.runs(first, last + depth), "doc": docs[row], "copy": copies[row], "start": first - start[of], "count": last + 1 - first}
 
 
 def compare_segments(x: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -81,61 +86,72 @@ def compare_segments(x: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     tied[1:] = key[1:] == key[:-1]
     tied[:-1] |= tied[1:]
     x = {c: v[order[tied]] for c, v in x.items()}  # all other anchors occur once
-    order = np.lexsort((x["start"], x["doc"], x["whole"], x["key"]))
+    order = np.lexsort((x["start"], x["copy"], x["doc"], x["whole"], x["key"]))
     x = {c: v[order] for c, v in x.items()}
     n = len(order)
     new_key = np.concatenate(([True], x["key"][1:] != x["key"][:-1]))[:n]
     new = new_key | np.concatenate(([True], x["whole"][1:] != x["whole"][:-1]))[:n]
     first = np.flatnonzero(new)[np.cumsum(new) - 1] if n else order
-    again = (x["doc"] != x["doc"][first]) | (x["start"] != x["start"][first])
+    again = np.any([x[c] != x[c][first] for c in PLACE], axis=0)
     kinds = np.add.reduceat(new, np.flatnonzero(new_key))[np.cumsum(new_key) - 1] if n else order
     keep = again | (new & (kinds > 1))
-    return {c: x[c][keep] for c in ("doc", "start", "count")} | {"open": ~again[keep]}
+    return {c: x[c][keep] for c in (*PLACE, "count")} | {"open": ~again[keep]}
 
 
 def windows(batch: pa.RecordBatch, depth: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-    """Fingerprint and place of every window of the open segments ``(doc_id, text, starts, counts)``, many texts at once."""
-    keys, docs, places, held = [], [], [], 0
-    for doc_id, text, starts, counts in zip(*(batch[k].to_pylist() for k in range(4))):
+    """Fingerprint and place of every window of the open segments ``(doc_id, copy, text, starts, counts)``, many texts at once."""
+    keys, docs, copies, places, held = [], [], [], [], 0
+    for doc_id, copy, text, starts, counts in zip(*(batch[k].to_pylist() for k in range(5))):
         runs = RunHashes(np.frombuffer(text.encode(), np.uint8))
         at = np.unique(np.concatenate([np.arange(s, s + c) for s, c in zip(starts, counts)]))
         at = at[at + depth < len(runs.sums)]
         keys.append(runs.runs(at, at + depth))
         docs.append(np.full(len(at), doc_id))
+        copies.append(np.full(len(at), copy))
         places.append(at)
         held += len(at)
         if held > 2_000_000:
-            yield np.concatenate(keys), {"doc": np.concatenate(docs), "start": np.concatenate(places)}
-            keys, docs, places, held = [], [], [], 0
+            yield np.concatenate(keys), {"doc": np.concatenate(docs), "copy": np.concatenate(copies), "start": np.concatenate(places)}
+            keys, docs, copies, places, held = [], [], [], [], 0
     if held:
-        yield np.concatenate(keys), {"doc": np.concatenate(docs), "start": np.concatenate(places)}
+        yield np.concatenate(keys), {"doc": np.concatenate(docs), "copy": np.concatenate(copies), "start": np.concatenate(places)}
 
 
 def compare_windows(x: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Of each bucket, the runs of windows that start earlier elsewhere."""
-    order = np.lexsort((x["start"], x["doc"], x["key"]))
+    order = np.lexsort((x["start"], x["copy"], x["doc"], x["key"]))
     x = {c: v[order] for c, v in x.items()}
     new = np.concatenate(([True], x["key"][1:] != x["key"][:-1]))[: len(order)]
     first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
-    again = (x["doc"] != x["doc"][first]) | (x["start"] != x["start"][first])
-    doc, start = x["doc"][again], x["start"][again]
-    order = np.argsort(doc, kind="stable")
-    doc, start = doc[order], start[order]
-    cut = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1], [True]))) if len(doc) else np.zeros(1, int)
-    return {"doc_id": doc[cut[:-1]], "starts": pa.array([start[i:j].tobytes() for i, j in zip(cut, cut[1:])], pa.binary())}
+    again = np.any([x[c] != x[c][first] for c in PLACE], axis=0)
+    doc, copy, start = (x[c][again] for c in PLACE)
+    order = np.lexsort((copy, doc))
+    doc, copy, start = doc[order], copy[order], start[order]
+    cut = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]), [True]))) if len(doc) else np.zeros(1, int)
+    return {"doc_id": doc[cut[:-1]], "copy": copy[cut[:-1]], "starts": pa.array([start[i:j].tobytes() for i, j in zip(cut, cut[1:])], pa.binary())}
 
 
-def repeated_places(docs: DataFrame, depth: int = 100, width: int = 40) -> DataFrame:
-    """``(doc_id, starts, counts, singles)``: where windows start that also start earlier, in runs or packed one by one."""
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, text_bytes(docs) // (4 << 20))
+def tell_copies_apart(docs: DataFrame, small: int = 1_000_000) -> DataFrame:
+    """``docs`` with the column ``copy``."""
+    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared")).checkpoint()
+    both = docs.join(F.broadcast(shared) if shared.count() <= small else shared, "doc_id", "left")
+    return both.withColumn("copy", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))).drop("shared")
+
+
+def repeated_places(docs: DataFrame, size: int, depth: int = 100, width: int = 40) -> DataFrame:
+    """``(doc_id, copy, starts, counts, singles)``: where windows start that also start earlier, in runs or packed one by one.
+
+    ``docs`` has ``(doc_id, copy, text)``, of about ``size`` bytes.
+    """
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism * 4, size // (4 << 20))
     columns = {"whole": np.uint64, **PLACE, "count": np.int32}
-    found = regroup(docs, lambda b: segments(b, depth, width), columns, compare_segments, "doc long, start int, count int, open boolean", buckets)
-    by_doc = found.withColumnRenamed("doc", "doc_id").groupBy("doc_id", "open").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")).checkpoint()
+    found = regroup(docs, lambda b: segments(b, depth, width), columns, compare_segments, "doc long, copy long, start int, count int, open boolean", buckets)
+    by_doc = found.withColumnRenamed("doc", "doc_id").groupBy(*DOCUMENT, "open").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")).checkpoint()
     open_ = by_doc.where("open").drop("open")
-    texts = pick_texts(docs, open_.select("doc_id")).join(open_, "doc_id").select("doc_id", "text", "starts", "counts")
-    single = regroup(texts, lambda b: windows(b, depth), PLACE, compare_windows, "doc_id long, starts binary", buckets)
-    single = single.groupBy("doc_id").agg(F.collect_list("starts").alias("singles"))
-    return by_doc.where("NOT open").drop("open").join(single, "doc_id", "full").checkpoint()
+    texts = pick_texts(docs, open_.select(DOCUMENT)).join(open_, DOCUMENT).select(*DOCUMENT, "text", "starts", "counts")
+    single = regroup(texts, lambda b: windows(b, depth), PLACE, compare_windows, "doc_id long, copy long, starts binary", buckets)
+    single = single.groupBy(DOCUMENT).agg(F.collect_list("starts").alias("singles"))
+    return by_doc.where("NOT open").drop("open").join(single, DOCUMENT, "full").checkpoint()
 
 
 def drop_repeats(docs: DataFrame, depth: int = 100, carry: bool = False) -> DataFrame:
@@ -146,7 +162,8 @@ def drop_repeats(docs: DataFrame, depth: int = 100, carry: bool = False) -> Data
     new = ("data", "n_bytes", "n_removed", "n_spans")
     more = [c for c in docs.columns if carry and c not in ("doc_id", "text", *new)]
     docs = with_ids(docs).select("doc_id", "text", F.struct(F.lit(0).alias("_"), *more).alias("more"))
-    places = repeated_places(docs.select("doc_id", "text"), depth)
+    size, docs = text_bytes(docs.select("doc_id", "text")), tell_copies_apart(docs)
+    places = repeated_places(docs.select(*DOCUMENT, "text"), size, depth)
 
     def cut(doc_id, starts, counts, singles, more, text):
         data = np.frombuffer((text or "").encode(), np.uint8)
@@ -161,10 +178,10 @@ def drop_repeats(docs: DataFrame, depth: int = 100, carry: bool = False) -> Data
         return doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), spans, more
 
     schema = f"doc_id long, data binary, n_bytes long, n_removed long, n_spans long, more {docs.schema['more'].dataType.simpleString()}"
-    touched = pick_texts(docs, places.select("doc_id")).join(places, "doc_id")
-    rest = pick_texts(docs, places.select("doc_id"), keep=False)
-    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    same = rest.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"), size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), "more")
+    touched = pick_texts(docs, places.select(DOCUMENT)).join(places, DOCUMENT)
+    rest = pick_texts(docs, places.select(DOCUMENT), keep=False)
+    length = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    same = rest.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"), length.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), "more")
     both = map_rows(touched.select("doc_id", "starts", "counts", "singles", "more", "text"), cut, schema).unionByName(same)
     return both.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), *new, *(F.col("more")[c].alias(c) for c in more))
 

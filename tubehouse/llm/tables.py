@@ -25,12 +25,12 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 
 def pick_texts(docs: DataFrame, ids: DataFrame, keep: bool = True, small: int = 1_000_000) -> DataFrame:
-    """The rows of ``docs`` with one of ``ids``, or without ``keep`` the others.
+    """The rows of ``docs`` with one of ``ids`` (all its columns), or without ``keep`` the others.
 
     Up to ``small`` ids travel by broadcast, so that texts stay where they are;
     more go through a shuffled join.
     """
-    return docs.join(F.broadcast(ids) if ids.count() <= small else ids, "doc_id", "left_semi" if keep else "left_anti")
+    return docs.join(F.broadcast(ids) if ids.count() <= small else ids, ids.columns, "left_semi" if keep else "left_anti")
 
 
 def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str | StructType, prepare: Callable[[list], None] | None = None, rows: int = 1000) -> DataFrame:
