@@ -215,6 +215,16 @@ def test_licence_phrases_and_wordings(spark):
     assert (got[4].n_base, got[4].first_word) == (1, 2)
 
 
+def test_a_changed_word_does_not_hide_a_notice(spark):
+    from tubehouse.llm.licences import scan_licences
+
+    notice = "Permission is hereby granted, free of charge, to any individual obtaining a copy of this software and associated documentation files"
+    halves = notice.replace("individual", prose(1, 30))
+    got = by_id(scan_licences(spark.createDataFrame([(0, f"Some words. {notice}. {prose(2, 40)} {notice}"), (1, halves)], "doc_id long, text string")))
+    assert got[0].labels == "mit" and [(s.label, s.first_word, s.last_word, s.cover) for s in got[0].spans] == [("mit", 2, 21, 0.95), ("mit", 62, 81, 0.95)]
+    assert got[1].labels == "" and got[1].spans == []
+
+
 def test_automaton_gives_matching_statistics():
     from tubehouse.llm.licences import SuffixAutomaton
 

@@ -3,8 +3,8 @@
 The automaton holds every run of words of the known wordings. A text's words
 stream through it and give matching statistics: at each word, the length of
 the longest run ending there that some wording contains. Long matches are
-chained into spans of one wording; a wording whose words are covered well
-enough gives its label. Three short phrases are always reported, wherever
+chained into spans of one wording, over a few other words where a notice was
+changed; a wording whose words are covered well enough gives its label. Three short phrases are always reported, wherever
 their words stand consecutively.
 
 Cases: a null or empty text has no words and no labels; repeated rows each get
@@ -113,11 +113,12 @@ class LicenceScanner:
     """Finds the phrases and wordings in one text.
 
     ``min_match`` is the shortest run, in words, that counts towards a
-    wording; ``min_cover`` the share of a wording that has to be covered.
+    wording; ``min_cover`` the share of a wording that has to be covered;
+    ``max_gap`` the most words of the text between two matches of one span.
     """
 
-    def __init__(self, phrases: dict[str, str], wordings: dict[str, tuple[str, ...]], min_match: int = 3, min_cover: float = 0.7):
-        self.min_match, self.min_cover = min_match, min_cover
+    def __init__(self, phrases: dict[str, str], wordings: dict[str, tuple[str, ...]], min_match: int = 3, min_cover: float = 0.7, max_gap: int = 10):
+        self.min_match, self.min_cover, self.max_gap = min_match, min_cover, max_gap
         self.texts = [p.encode().split() for p in phrases] + [t.encode().split() for texts in wordings.values() for t in texts]
         self.labels = [*phrases.values(), *(label for label, texts in wordings.items() for _ in texts)]
         self.n_phrases = len(phrases)
@@ -132,10 +133,13 @@ class LicenceScanner:
             self.ends[s] = self.ends[s] + self.ends[a.link[s]]
 
     def scan(self, text: str | None) -> tuple:
-        """``(n_words, n_base, first_word, last_word, base labels, labels, score)``."""
+        """``(n_words, n_base, first_word, last_word, base labels, labels, score, spans)``.
+
+        A span is ``(label, first word, last word, cover)``.
+        """
         words = WORD.findall((text or "").encode().lower())  # bytes.lower() changes A to Z only
         hits: list[tuple[int, int]] = []
-        best: dict[int, float] = {}
+        matches: dict[int, list[tuple[int, int, int]]] = {}
         known = list(map(self.known.__contains__, words))
         at = 0
         while True:  # only runs of known words can match
@@ -148,16 +152,19 @@ class LicenceScanner:
             except ValueError:
                 end = len(words)
             if end - at > 1:
-                self._run(words, at, end, hits, best)
+                self._run(words, at, end, hits, matches)
             at = end
         starts = [s for s, _ in hits]
         base = {self.labels[k] for _, k in hits}
-        found = base | {self.labels[k] for k, share in best.items() if share >= self.min_cover}
-        score = 1.0 if base else max(best.values(), default=0.0)
-        return (len(words), len(hits), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(found)), float(score))
-
-    def _run(self, words: list[bytes], at: int, end: int, hits: list, best: dict[int, float]) -> None:
-        a, spans = self.automaton, {}
+        chains = [(self.labels[k], *c) for k, m in matches.items() for c in self._chains(m, len(self.texts[k]))]
+        spans = sorted(c for c in chains if c[3] >= self.min_cover)
+        found = base | {label for label, *_ in spans}
+        score = 1.0 if base else max((c[3] for c in chains), default=0.0)
+        return (len(words), len(hits), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(found)), float(score), spans)
+
+    def _run(self, words: list[bytes], at: int, end: int, hits: list, matches: dict) -> None:
+        """Add the phrases of a run of known words, and each wording's matches: last word, its place in the wording, length."""
+        a = self.automaton
         for i, (state, length) in enumerate(a.matches(words[at:end]), at):
             for k in self.ends[state]:
                 if length >= len(self.texts[k]):
@@ -165,26 +172,47 @@ class LicenceScanner:
             if length >= self.min_match:
                 for k, place in a.owners[state].items():
                     if k >= self.n_phrases:
-                        spans.setdefault(k, []).append((place, length))
-        for k, matches in spans.items():  # chain matches that go forward in the wording
-            covered, reach = 0, -1
-            for place, length in matches:
-                if place > reach:
-                    covered += min(length, place - reach)
-                    reach = place
-            best[k] = max(best.get(k, 0.0), covered / len(self.texts[k]))
+                        own = matches.setdefault(k, [])
+                        if own and own[-1] == (i - 1, place - 1, length - 1):
+                            own.pop()  # the same match, a word longer
+                        own.append((i, place, length))
+
+    def _chains(self, matches: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, float]]:
+        """First word, last word and cover of the best chains of a wording's matches that do not overlap.
+
+        A chain goes forward in the text and in the wording.
+        """
+        chains: list[tuple[int, int]] = []  # words covered by the best chain that ends with each match, and its first word
+        spans: list[tuple[int, int, float]] = []
+        for j, (end, place, length) in enumerate(matches):
+            best = (length, end + 1 - length)
+            for i in range(j - 1, -1, -1):
+                before, reach, _ = matches[i]
+                if end - length - before > self.max_gap:
+                    break
+                if reach < place and before < end:
+                    best = max(best, (chains[i][0] + min(length, place - reach, end - before), chains[i][1]))
+            chains.append(best)
+            span = (best[1], end, best[0] / size)
+            k = len(spans)
+            while k and span[0] <= spans[k - 1][1]:
+                k -= 1
+            if all(span[2] > other[2] for other in spans[k:]):
+                spans[k:] = [span]
+        return spans
 
 
 def scan_licences(docs: DataFrame, **settings) -> DataFrame:
-    """Licence phrases and wordings of every row's whole ``text``."""
+    """Licence phrases and wordings of every row's whole ``text``, and the spans of words that hold the wordings."""
     scanner = LicenceScanner(PHRASES, WORDINGS, **settings)
 
     return map_rows(
         docs.select("doc_id", "text"), lambda doc_id, text: (doc_id, *scanner.scan(text)),
-        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
+        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+        "spans array<struct<label: string, first_word: long, last_word: long, cover: double>>",
     )
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence scan of all documents of a folder."""
-    return scan_licences(read_table(spark, folder, "documents"))
+    return scan_licences(read_table(spark, folder, "documents")).drop("spans")
