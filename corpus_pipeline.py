@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the one before it kept and returns the
 columns of ``documents``; the last one returns ids.
+
+The first stage numbers the rows in the order of their ids, those without one
+first. Later stages decide by this number, ``row_no``, so that rows without an
+id or with a shared one are documents of their own.
 """
 
 from __future__ import annotations
@@ -20,29 +24,45 @@ from tubehouse.llm.tables import read_table
 from tubehouse.session import fresh_dir
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_no``, which grows with ``doc_id``. It is fixed once the rows are written."""
+    given = docs.withColumn("row_no", F.monotonically_increasing_id())  # spreads rows with one id over tasks
+    return given.orderBy("doc_id", "row_no").withColumn("row_no", F.monotonically_increasing_id())
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's number as ``doc_id``, and the given id as ``given_id``."""
+    return docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed("row_no", "doc_id")
+
+
+def by_given_id(docs: DataFrame) -> DataFrame:
+    """Undoes ``by_row``."""
+    return docs.withColumnRenamed("doc_id", "row_no").withColumnRenamed("given_id", "doc_id")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; ``lang`` becomes the predicted one."""
-    found = identify_languages(docs, learn_profiles(docs), carry=True)
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Documents in a language that the labelled ones teach; ``lang`` becomes the predicted one. Rows get their numbers."""
+    found = identify_languages(number_rows(docs), learn_profiles(docs), carry=True)
+    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns, "row_no")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; texts without words stay."""
-    groups = shingle_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    copies = shingle_components(by_row(docs)).where("doc_id <> component_id").select(F.col("doc_id").alias("row_no"))
+    return docs.join(copies, "row_no", "left_anti").select(docs.columns)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long strings that an earlier one has; those left without text go."""
-    kept = drop_repeats(docs, carry=True)
+    kept = by_given_id(drop_repeats(by_row(docs), carry=True))
     whole = F.replace(F.make_valid_utf8(F.col("data").cast("string")), F.lit("\ufffd"), F.lit(""))  # a cut can leave part of a character
     return kept.withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long")).where("n_removed = 0 OR trim(text) <> ''").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(by_row(docs), read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row_no")).distinct()
+    return docs.join(leaks, "row_no", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
