@@ -258,6 +258,28 @@ def test_main_text_with_and_without_an_article(spark):
     assert got[7] == "A&B xy z end" and got[8] == "" and "every page" not in got[1] and got[1].endswith("1 text1")
 
 
+def test_an_article_on_two_pages_of_a_host_keeps_its_text(spark):
+    from tubehouse.llm.main_text import extract_main_text
+
+    menu = "<div>this line is on every page of the host always</div>"
+    texts = [prose(k, 40) for k in range(8)]
+    rows = [(k, f"http://h/{k}", f"{menu}<p>{t}</p>") for k, t in enumerate(texts)]
+    rows += [(10, "http://h/print/1", f"<p>{texts[1]}</p>"), (11, "http://h/again/2", rows[2][2])]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts)) | {10: texts[1], 11: texts[2]}
+
+
+def test_given_pages_keep_their_article_without_its_tag(spark):
+    from pyspark.sql import functions as F
+
+    from tubehouse.llm.main_text import extract_main_text
+
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")).select("page_id", "url", "html")
+    bare = pages.withColumn("html", F.regexp_replace("html", r"(?i)<(/?)(article|main)\b", "<$1section"))
+    both = extract_main_text(pages).alias("a").join(extract_main_text(bare).alias("b"), "page_id")
+    assert both.where("a.text = b.text").count() >= 0.95 * both.count() > 0
+
+
 def test_empty_tables(spark):
     from tubehouse.llm import language_profiles, latent_leaks, licences, quality_cascade, repeated_bytes, shingle_join
 
