@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tubehouse.llm.pieces import PieceCodes
-from tubehouse.llm.tables import text_bytes, read_table
+from tubehouse.llm.tables import read_table, text_bytes
+from tubehouse.llm.text_ids import TextCoder
 from tubehouse.session import fresh_dir
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -122,32 +122,21 @@ def write_shards(docs: DataFrame, target: str, tokenizer: str, end_id: int = 0,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = Tokenizer.from_str(tokenizer)
-        coder.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode(pieces: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for at in range(0, len(pieces), 4096) for e in coder.encode_batch_fast(pieces[at : at + 4096], add_special_tokens=False)]
-
-        codes, end = PieceCodes(encode), struct.pack("<I", end_id)
+        coder = TextCoder(tokenizer, end_id)
         number, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids.zst"
         system, folder = _place(target)
         stream = writer = None
-        for b in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
+        for rows, ids, n in coder.coded(batches):
             if writer is None:
                 system.create_dir(folder, recursive=True)
                 stream = system.open_output_stream(f"{folder}/{name}", compression=None)
                 writer = ShardWriter(stream)
-            texts = [t or "" for t in b[1].to_pylist()]
-            codes.learn(texts)
-            first, n = [], []
-            for t in texts:
-                first.append(writer.written)
-                writer.add(b"".join(codes.of(t)) + end)
-                n.append(writer.written - first[-1])
-            yield pa.record_batch([pa.array([number] * len(n), pa.int32()), pa.array([name] * len(n)), b[0], pa.array(first, pa.int64()), pa.array(n, pa.int64())], names=["shard_no", "shard", "doc_id", "first", "n_tokens"])
+            data, ends = memoryview(ids.astype("<u4", copy=False)).cast("B"), np.cumsum(n)
+            first = writer.written + ends - n
+            for end, size in zip(ends.tolist(), n.tolist()):
+                writer.add(data[4 * (end - size) : 4 * end])
+            yield pa.record_batch([pa.array([number] * len(n), pa.int32()), pa.array([name] * len(n)), rows, pa.array(first), pa.array(n)], names=["shard_no", "shard", "doc_id", "first", "n_tokens"])
         if writer:
             writer.close()
             stream.close()
