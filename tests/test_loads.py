@@ -55,9 +55,9 @@ def test_stopped_load_is_invisible_and_rerun_completes(spark, odd, monkeypatch):
     real_append = W.append_rows
     calls = {"n": 0}
 
-    def failing_append(rows, path, schema, batch):
+    def failing_append(rows, path, schema, batch, *by):
         calls["n"] += 1
-        real_append(rows, path, schema, batch)
+        real_append(rows, path, schema, batch, *by)
         if calls["n"] == 3:
             raise RuntimeError("stop after the channel table was written")
 

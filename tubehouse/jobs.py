@@ -17,9 +17,12 @@ from tubehouse.functions.tags import tags_as_text as _tags_text
 from tubehouse.operators import extract as X
 from tubehouse.plans import page_reports as PR
 from tubehouse.plans import bundles as B
+from tubehouse.plans import channels as CH
+from tubehouse.plans import commenters as CM
 from tubehouse.plans import insights as IN
 from tubehouse.plans import legacy as L
 from tubehouse.plans import loads as LD
+from tubehouse.plans import migration as M
 from tubehouse.plans import questions as Q
 from tubehouse.plans import requests as RQ
 from tubehouse.plans import reports as R
@@ -27,6 +30,7 @@ from tubehouse.plans.warehouse_load import Stored, load_pages, stored_table, sto
 from tubehouse.session import fresh_dir
 from tubehouse.streaming import pages as ST
 from tubehouse.sources.legacy import read_legacy_bundles
+from tubehouse.sources import page_store as PS
 from tubehouse.sources.pages import read_page_table, read_pages
 from tubehouse.sources.requests import read_harvest_requests
 
@@ -355,8 +359,9 @@ def insert_if_absent(
     return LD.insert_if_absent(spark, pages(spark, folder), warehouse or fresh_dir(spark, "warehouse"), cutoff)
 
 
-def refresh_latest_counters(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    return LD.refresh_latest_counters(spark, pages(spark, folder), table or fresh_dir(spark, "video-counters"))
+def refresh_latest_counters(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the counters of ``warehouse/videos`` up to date with all pages; the videos' counters."""
+    return LD.refresh_latest_counters(spark, pages(spark, folder), warehouse or fresh_dir(spark, "warehouse"))
 
 
 def incremental_load_new_harvests(
@@ -369,6 +374,69 @@ def build_channel_bundles(spark: SparkSession, folder: str, store: str | None =
     return B.build_bundles(spark, pages(spark, folder), store or fresh_dir(spark, "bundles"))
 
 
+def bundle_round_trip(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store all bundles, read them back and compare them with the pages' records."""
+    return M.bundle_round_trip(spark, pages(spark, folder), store or fresh_dir(spark, "bundles"))
+
+
+def harvest_migrate_answer(spark: SparkSession, folder: str, store: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """From pages to stored bundles, from these to the warehouse, and from there to all ten answers."""
+    target = fresh_dir(spark, "answers")
+    return M.harvest_migrate_answer(spark, pages(spark, folder), store or fresh_dir(spark, "bundles"), warehouse or fresh_dir(spark, "warehouse"), target)
+
+
+def load_legacy_and_pages(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load exported documents and landed pages into one warehouse; counts per table and source."""
+    return M.load_both(spark, bundles(spark, folder), pages(spark, folder), warehouse or fresh_dir(spark, "warehouse"))
+
+
+def store_pages_by_date(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Keep the landed pages of all six tables by harvest date; what each date holds."""
+    store, tables = store or fresh_dir(spark, "pages"), {**dict(pages(spark, folder).items()), "channel_revisits": channel_visits(spark, folder)[1]}
+    PS.store_pages(spark, tables, store)
+    return PS.describe_store(spark, tables, store)
+
+
+def load_new_pages_by_date(spark: SparkSession, folder: str, store: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Keep pages by harvest date and load new ones, reading only their dates; stored row counts."""
+    return LD.load_by_date(spark, pages(spark, folder), store or fresh_dir(spark, "pages"), warehouse or fresh_dir(spark, "warehouse"))
+
+
+# ------------------------------------------------------- channels over time
+
+def channel_visits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Responses about channels: those of full harvests, and later looks at the channel alone."""
+    return tuple(read_page_table(spark, f"{folder.rstrip('/')}/{kind}.parquet", kind) for kind in ("channel_pages", "channel_revisits"))
+
+
+def channel_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Dated versions of each channel's name, description and uploads playlist."""
+    return CH.update_history(spark, CH.channel_records(*channel_visits(spark, folder)), warehouse or fresh_dir(spark, "warehouse"))
+
+
+def purge_gone_channels(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load all pages, then remove what belongs to channels that are no longer there."""
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
+    load_pages(spark, pages(spark, folder), warehouse)
+    return CH.purge_channels(spark, warehouse, CH.gone_channels(*channel_visits(spark, folder)))
+
+
+def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.channel_growth(CH.valid_records(*channel_visits(spark, folder)))
+
+
+def channel_daily_counters(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.daily_counters(CH.valid_records(*channel_visits(spark, folder)))
+
+
+def commenter_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return CM.commenter_activity(pages(spark, folder).comment)
+
+
+def audience_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return CM.audience_retention(pages(spark, folder).comment)
+
+
 # ------------------------------------------------- audiences, text, models
 
 def approx_distinct_commenters(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,7 @@ VIDEO = Entity(
 COMMENT = Entity(
     "comment", "comments", "comment_id",
     ("comment_id", "comment_text", "comment_author", "comment_published_at", "video_id"),
+    optional=("comment_text",),
     times=("comment_published_at",),
 )
 
@@ -122,12 +123,12 @@ def typed_value(entity: Entity, name: str) -> Column:
 def validate(records: DataFrame, entity: Entity, carry: tuple = ()) -> DataFrame:
     """Typed warehouse columns, ``reject_reason``, ``raw_json`` (rejects only) and ``carry`` columns.
 
-    ``raw_json`` is the extracted record as JSON; it is built only for
-    rejected records, so valid ones pay nothing for it.
+    ``raw_json`` is the record's own text where it came with one, else the
+    extracted record as JSON. Only rejected records have it.
     """
     dtypes = {f.name: f.dataType for f in WAREHOUSE[entity.table].fields}
     reason = reject_reason(entity)
-    raw = F.to_json(F.struct(*[F.col(f) for f in entity.fields]))
+    raw = F.col("raw_json") if "raw_json" in records.columns else F.to_json(F.struct(*[F.col(f) for f in entity.fields]))
     return records.select(
         *carry,
         *[typed_value(entity, c).cast(dtypes[c]).alias(c) for c in entity.columns],

@@ -16,28 +16,36 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from tubehouse.operators import extract as X
 from tubehouse.operators.warehouse import (
     BATCH,
     append_rows,
     commit,
-    committed,
     create_table_if_absent,
     new_batch_id,
     read_table,
 )
 from tubehouse.plans.warehouse_load import page_records
-from tubehouse.schemas import LEGACY_CHANNEL, LEGACY_COMMENT, LEGACY_PLAYLIST
+from tubehouse.schemas import LEGACY_CHANNEL, LEGACY_COMMENT, LEGACY_PLAYLIST, LEGACY_VIDEO
 from tubehouse.sources.pages import PageTables
 
 PART_SIZE = 1000
 
-CHANNEL_FIELDS = list(LEGACY_CHANNEL.fieldNames())
-PLAYLIST_FIELDS = list(LEGACY_PLAYLIST.fieldNames())
-VIDEO_FIELDS = [n for n, _ in X.VIDEO_FIELDS]
-COMMENT_FIELDS = list(LEGACY_COMMENT.fieldNames())
+#: The fields of each section's records, as the pages gave them.
+SECTIONS = {"channel": LEGACY_CHANNEL, "playlist": LEGACY_PLAYLIST, "video": LEGACY_VIDEO, "comment": LEGACY_COMMENT}
+NOT_TEXT = {"video_count": LongType(), "tags": ArrayType(StringType())}
+RECORDS = {
+    section: StructType([StructField(f.name, NOT_TEXT.get(f.name, StringType())) for f in fields]) for section, fields in SECTIONS.items()
+}
+PARTS = {
+    section: StructType([
+        StructField("harvest_id", LongType()), StructField("harvested_at", TimestampType()), StructField("part", StringType()),
+        StructField("records", ArrayType(record)),
+    ])
+    for section, record in RECORDS.items()
+}
 
 HEADERS = StructType(
     [
@@ -51,40 +59,33 @@ HEADERS = StructType(
 )
 
 
-def _section_records(pages: PageTables) -> dict[str, DataFrame]:
-    """Per section: ``harvest_id, part, order, record`` with text records as extracted."""
+def section_records(pages: PageTables) -> dict[str, DataFrame]:
+    """Per section: ``harvest_id, harvested_at, part, order, record`` with records as extracted."""
     recs = page_records(pages)
-    as_text = lambda names: F.struct(*[F.col(n).cast("string").alias(n) for n in names])
+    # Per section, which part a record belongs to, and its place there.
+    layout = {
+        "channel": (F.lit("0"), ("page_no", "pos", "page_id")),
+        "playlist": (F.format_string("%010d", "page_no"), ("page_no", "pos", "page_id")),
+        "video": (F.format_string("%012d", F.floor(F.col("list_pos") / PART_SIZE)), ("list_pos",)),
+        "comment": (F.col("request_id"), ("rank", "page_no", "pos")),
+    }
     return {
-        "channel": recs["channel"].select(
-            "harvest_id", F.lit("0").alias("part"),
-            F.struct("page_no", "pos", "page_id").alias("order"), as_text(CHANNEL_FIELDS).alias("record"),
-        ),
-        "playlist": recs["playlist"].select(
-            "harvest_id", F.format_string("%010d", "page_no").alias("part"),
-            F.struct("page_no", "pos", "page_id").alias("order"), as_text(PLAYLIST_FIELDS).alias("record"),
-        ),
-        "video": recs["video"].select(
-            "harvest_id", F.format_string("%012d", F.floor(F.col("list_pos") / PART_SIZE)).alias("part"),
-            F.struct("list_pos").alias("order"),
-            F.struct(*[F.col(n) for n in VIDEO_FIELDS]).alias("record"),
-        ),
-        "comment": recs["comment"].select(
-            "harvest_id", F.col("request_id").alias("part"),
-            F.struct("rank", "page_no", "pos").alias("order"), as_text(COMMENT_FIELDS).alias("record"),
-        ),
+        section: recs[section].select(
+            "harvest_id", "harvested_at", part.alias("part"), F.struct(*order).alias("order"), F.struct(*RECORDS[section].fieldNames()).alias("record")
+        )
+        for section, (part, order) in layout.items()
     }
 
 
 def bundle_parts(pages: PageTables) -> dict[str, DataFrame]:
     """Per section: one row per (harvest, part) with the part's records in arrival order."""
     out = {}
-    for section, df in _section_records(pages).items():
-        grouped = df.groupBy("harvest_id", "part").agg(
+    for section, df in section_records(pages).items():
+        grouped = df.groupBy("harvest_id", "harvested_at", "part").agg(
             F.sort_array(F.collect_list(F.struct("order", "record"))).alias("_r")
         )
         out[section] = grouped.select(
-            "harvest_id", "part", F.transform("_r", lambda x: x["record"]).alias("records")
+            "harvest_id", "harvested_at", "part", F.transform("_r", lambda x: x["record"]).alias("records")
         )
     return out
 
@@ -96,7 +97,7 @@ def bundle_headers(pages: PageTables) -> DataFrame:
         [df.select("harvest_id", "harvested_at") for _, df in pages.items()],
     ).groupBy("harvest_id").agg(F.min("harvested_at").alias("harvested_at"))
     counts = None
-    for section, df in _section_records(pages).items():
+    for section, df in section_records(pages).items():
         c = df.groupBy("harvest_id").agg(F.count(F.lit(1)).alias(f"n_{section}s"))
         counts = c if counts is None else counts.join(c, "harvest_id", "full")
     out = harvests.join(counts, "harvest_id", "left")
@@ -120,9 +121,7 @@ def build_bundles(spark: SparkSession, pages: PageTables, store: str) -> DataFra
     parts = bundle_parts(pages)
     for section, df in parts.items():
         fresh = df.join(headers.select("harvest_id"), "harvest_id", "left_semi")
-        fresh.select("harvest_id", "part", "records", F.lit(batch).alias(BATCH)).write.mode("append").parquet(
-            f"{store}/{section}"
-        )
+        append_rows(fresh, f"{store}/{section}", PARTS[section], batch)
     append_rows(headers, f"{store}/headers", HEADERS, batch)
     commit(spark, store, batch)
     ids = reduce(DataFrame.unionByName, [df.select("harvest_id") for _, df in pages.items()]).distinct()
@@ -130,7 +129,6 @@ def build_bundles(spark: SparkSession, pages: PageTables, store: str) -> DataFra
 
 
 def read_bundle_section(spark: SparkSession, store: str, section: str) -> DataFrame:
-    """Stored records of one section: ``harvest_id, part, pos_in_part, record``, committed parts only."""
-    parts = spark.read.parquet(f"{store}/{section}")
-    parts = parts.join(F.broadcast(committed(spark, store).select(BATCH)), BATCH, "left_semi")
-    return parts.select("harvest_id", "part", F.posexplode("records").alias("pos_in_part", "record"))
+    """Stored records of one section: ``harvest_id, harvested_at, part, pos_in_part, record``, committed parts only."""
+    parts = read_table(spark, store, section, PARTS[section])
+    return parts.select("harvest_id", "harvested_at", "part", F.posexplode("records").alias("pos_in_part", "record"))

@@ -8,20 +8,17 @@ arrival order ``(stored_at, doc_id, position)``.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubehouse.operators.validate import ENTITIES, validate
-from tubehouse.operators.warehouse import create_table_if_absent, new_batch_id, read_table
-from tubehouse.plans.warehouse_load import TABLE_ORDER, classify, write_batch
+from tubehouse.operators.validate import BY_TABLE, ENTITIES, validate
+from tubehouse.plans.warehouse_load import TABLE_ORDER, load_records, table_counts
 from tubehouse.schemas import (
     LEGACY_CHANNEL,
     LEGACY_COMMENT,
     LEGACY_PLAYLIST,
     LEGACY_VIDEO,
-    WAREHOUSE,
 )
 from tubehouse.sources.legacy import section_elements, section_records
 
@@ -80,10 +77,6 @@ def channel_names(bundles: DataFrame) -> DataFrame:
     return records(section_elements(bundles), "channel").select("channel_name")
 
 
-def _names_frame(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame([(n,) for n in names], "channel_name string")
-
-
 def shared_names(bundles: DataFrame) -> DataFrame:
     """Channel names that appear in two or more documents."""
     ch = records(section_elements(bundles), "channel").where(F.col("channel_name").isNotNull())
@@ -146,13 +139,7 @@ def migrate(
     comments, videos.  Keys already stored count as duplicates; rejects are
     written with the document id and reason.  A rerun inserts nothing.
     """
-    batch = batch or new_batch_id()
     el = selected_elements(bundles, names)
-    classified = {}
-    for e in entities:
-        ent = ENTITIES[e]
-        create_table_if_absent(spark, f"{warehouse}/{ent.table}", WAREHOUSE[ent.table])
-        stored = read_table(spark, warehouse, ent.table, WAREHOUSE[ent.table])
-        classified[ent.table] = classify(validated(el, e), ent, ARRIVAL, stored)
-    ordered = {t: classified[t] for t in TABLE_ORDER if t in classified}
-    return write_batch(spark, ordered, warehouse, batch, source_col="doc_id")
+    tables = [t for t in TABLE_ORDER if BY_TABLE[t].name in entities]
+    records = {t: (validated(el, BY_TABLE[t].name), ARRIVAL) for t in tables}
+    return table_counts(spark, load_records(spark, records, warehouse, batch), tables)

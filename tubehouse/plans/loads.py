@@ -11,32 +11,27 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tubehouse.operators.dedupe import first_wins, last_wins
-from tubehouse.operators.validate import ENTITIES, VIDEO
-from tubehouse.operators.warehouse import (
-    BATCH,
-    append_rows,
-    commit,
-    committed,
-    create_table_if_absent,
-    new_batch_id,
-    path_exists,
-    read_table,
-)
+from tubehouse.operators.validate import ENTITIES
+from tubehouse.operators.warehouse import BATCH, append_rows, commit, committed, create_table_if_absent, new_batch_id, read_table
 from tubehouse.plans.warehouse_load import (
     ARRIVAL,
     COMMENT_CAP,
-    classify,
+    append_stored,
+    create_tables,
     load_pages,
+    load_records,
     page_records,
+    read_stored,
+    replace_stored,
     stored_table,
     validated,
     validated_records,
-    write_batch,
 )
 from tubehouse.schemas import REJECTS, WAREHOUSE
+from tubehouse.sources.page_store import store_pages, stored_pages
 from tubehouse.sources.pages import PageTables
 
 
@@ -68,20 +63,17 @@ def insert_if_absent(spark: SparkSession, pages: PageTables, warehouse: str, cut
     before = pages.map(lambda df: df.where(F.col("harvested_at") < ts))
     after = pages.map(lambda df: df.where(F.col("harvested_at") >= ts))
     seed_batch = new_batch_id()
-    create_table_if_absent(spark, f"{warehouse}/videos", WAREHOUSE["videos"])
-    held = read_table(spark, warehouse, "videos", WAREHOUSE["videos"]).select("video_id")
-    seed = first_valid_videos(before).join(held, "video_id", "left_anti")
-    append_rows(seed, f"{warehouse}/videos", WAREHOUSE["videos"], seed_batch)
+    create_tables(spark, warehouse, ["videos"])
+    held = read_stored(spark, warehouse, "videos").select("video_id")
+    append_stored(first_valid_videos(before).join(held, "video_id", "left_anti"), warehouse, "videos", seed_batch)
     commit(spark, warehouse, seed_batch, "seed")
     appended = None
     for attempt in range(2):
         batch = new_batch_id()
-        stored = read_table(spark, warehouse, "videos", WAREHOUSE["videos"])
-        fresh = first_valid_videos(after).join(stored.select("video_id"), "video_id", "left_anti")
-        append_rows(fresh.select(*VIDEO.columns), f"{warehouse}/videos", WAREHOUSE["videos"], batch)
-        append_rows(
-            fresh.select("video_id", "harvest_id"), f"{warehouse}/appended", APPENDED, batch
-        )
+        held = read_stored(spark, warehouse, "videos").select("video_id")
+        fresh = first_valid_videos(after).join(held, "video_id", "left_anti")
+        append_stored(fresh, warehouse, "videos", batch)
+        append_rows(fresh, f"{warehouse}/appended", APPENDED, batch)
         commit(spark, warehouse, batch, f"append-{attempt}")
         if appended is None:
             appended = batch
@@ -103,69 +95,45 @@ def appends_per_attempt(spark: SparkSession, warehouse: str) -> DataFrame:
 
 # -------------------------------------------------------- latest counters
 
-COUNTERS = StructType(
-    [
-        StructField("video_id", StringType()),
-        StructField("view_count", LongType()),
-        StructField("like_count", LongType()),
-        StructField("comment_count", LongType()),
-        StructField("last_harvested_at", TimestampType()),
-        StructField("last_harvest_id", LongType()),
-    ]
-)
+COUNTERS = ("view_count", "like_count", "comment_count")
+HARVEST = ("harvested_at", "harvest_id")
 
 
-def latest_counters(pages: PageTables) -> DataFrame:
-    """Per video id, the counters of its latest valid harvest among the pages."""
+def latest_videos(pages: PageTables) -> DataFrame:
+    """Per video id, the record of its latest valid harvest among the pages."""
     valid = validated_records(pages)["video"].where(F.col("reject_reason").isNull())
-    latest = last_wins(valid, "video_id", ["harvested_at", "harvest_id", "list_pos"])
-    return latest.select(
-        "video_id", "view_count", "like_count", "comment_count",
-        F.col("harvested_at").alias("last_harvested_at"), F.col("harvest_id").alias("last_harvest_id"),
-    )
+    return last_wins(valid, "video_id", [*HARVEST, "list_pos"]).select(*WAREHOUSE["videos"].fieldNames(), *HARVEST)
 
 
-def current_counters(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of the counters table (empty before the first merge)."""
-    versions = committed(spark, table).select(BATCH).orderBy(F.col(BATCH).desc()).limit(1).collect()
-    if not versions:
-        return spark.createDataFrame([], COUNTERS)
-    return spark.read.schema(COUNTERS).parquet(f"{table}/version={versions[0][BATCH]}")
+def merge_counters(spark: SparkSession, pages: PageTables, warehouse: str) -> None:
+    """Give the stored videos the counters of their latest valid harvest among the pages.
 
+    A stored video takes over counters only from a later ``(harvested_at,
+    harvest_id)`` than its own are from, and nothing else; unseen videos are
+    inserted. So applying the same pages again, or in another order or split,
+    leaves the same counters. Only files with a changed video are written
+    again; if none changes, nothing is.
+    """
+    create_tables(spark, warehouse, ["videos"])
+    batch, latest = new_batch_id(), latest_videos(pages)
+    new = latest.select("video_id", F.struct(*COUNTERS, *HARVEST).alias("new"))
+    stored = read_stored(spark, warehouse, "videos").join(new, "video_id")
+    later = F.col("harvested_at").isNull() | (F.struct(*HARVEST) < F.struct(*[f"new.{c}" for c in HARVEST]))
+    changed = stored.where(later).withColumns({c: F.col(f"new.{c}") for c in (*COUNTERS, *HARVEST)}).drop("new")
+    unseen = latest.join(read_stored(spark, warehouse, "videos").select("video_id"), "video_id", "left_anti")
+    retired = replace_stored(spark, warehouse, "videos", "video_id", changed, changed.drop("published_year").unionByName(unseen), batch)
+    commit(spark, warehouse, batch, "counters", retired)
 
-def merge_counters(spark: SparkSession, pages: PageTables, table: str) -> None:
-    """Upsert the pages' latest counters into the counters table at ``table``.
 
-    Unseen videos are inserted; a stored video is updated only by a record
-    from a later ``(harvested_at, harvest_id)``, so applying the same pages
-    again, or in another order or split, leaves the same rows.  Each merge
-    writes a new version folder and commits it; older versions stay.
-    """
-    batch = new_batch_id()
-    merged = last_wins(
-        current_counters(spark, table).unionByName(latest_counters(pages)),
-        "video_id",
-        ["last_harvested_at", "last_harvest_id"],
-    )
-    merged.write.parquet(f"{table}/version={batch}")
-    commit(spark, table, batch)
-
-
-def refresh_latest_counters(spark: SparkSession, pages: PageTables, table: str) -> DataFrame:
-    """Merge the pages in two halves (later harvests first), then all of them again; return the table."""
-    split = pages.channel.select(F.percentile_approx(F.unix_micros("harvested_at"), 0.5).alias("m"))
-    mid = split.collect()[0]["m"]
-    if mid is None:
-        halves = [pages]
-    else:
-        later = pages.map(lambda df: df.where(F.unix_micros("harvested_at") > mid))
-        earlier = pages.map(lambda df: df.where(F.unix_micros("harvested_at") <= mid))
-        halves = [later, earlier]
-    for part in halves + [pages]:
-        merge_counters(spark, part, table)
-    return current_counters(spark, table).select(
-        "video_id", "view_count", "like_count", "comment_count", "last_harvested_at"
-    )
+def current_counters(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored videos' counters, and when they were harvested."""
+    return read_stored(spark, warehouse, "videos").select("video_id", *COUNTERS, F.col("harvested_at").alias("last_harvested_at"))
+
+
+def refresh_latest_counters(spark: SparkSession, pages: PageTables, warehouse: str) -> DataFrame:
+    """Merge the pages into the stored videos and return the videos' counters."""
+    merge_counters(spark, pages, warehouse)
+    return current_counters(spark, warehouse)
 
 
 # ------------------------------------------------------- incremental loads
@@ -192,7 +160,7 @@ def _new_records(records: DataFrame, entity: str, new_pages: DataFrame) -> DataF
 
 def load_new_pages(
     spark: SparkSession, pages: PageTables, warehouse: str, arrived: DataFrame, run_key: str
-) -> DataFrame:
+) -> None:
     """Load the pages in ``arrived`` (``table_name, page_id, harvest_id``) that no committed run processed.
 
     The comment cap and arrival order are computed over every processed or
@@ -202,9 +170,10 @@ def load_new_pages(
     batch, can simply be repeated, and pages that land later are never missed.
     """
     batch = new_batch_id()
-    for table, schema in WAREHOUSE.items():
-        create_table_if_absent(spark, f"{warehouse}/{table}", schema)
     create_table_if_absent(spark, f"{warehouse}/_processed", PROCESSED)
+    if "harvest_date" in arrived.columns:  # pages kept by date: a harvest lies under one
+        dates = [r[0] for r in arrived.select("harvest_date").distinct().collect()]
+        pages = pages.map(lambda df: df.where(F.col("harvest_date").isin(dates)))
     seen = read_table(spark, warehouse, "_processed", PROCESSED).select("table_name", "page_id")
     new_pages = arrived.select("table_name", "page_id", "harvest_id").distinct().join(
         seen, ["table_name", "page_id"], "left_anti"
@@ -219,35 +188,31 @@ def load_new_pages(
             for name, df in pages.items()
         )
     )
-    classified = {}
-    for name, recs in page_records(context, COMMENT_CAP).items():
-        e = ENTITIES[name]
-        fresh = validated(_new_records(recs, name, new_pages), e)
-        stored = read_table(spark, warehouse, e.table, WAREHOUSE[e.table])
-        classified[e.table] = classify(fresh, e, ARRIVAL[name], stored)
-    append_rows(new_pages.select("table_name", "page_id"), f"{warehouse}/_processed", PROCESSED, batch)
-    return write_batch(spark, classified, warehouse, batch, run_key=run_key)
+    records = {
+        ENTITIES[e].table: (validated(_new_records(recs, e, new_pages), ENTITIES[e]), ARRIVAL[e])
+        for e, recs in page_records(context, COMMENT_CAP).items()
+    }
+    append_rows(new_pages, f"{warehouse}/_processed", PROCESSED, batch)
+    load_records(spark, records, warehouse, batch, run_key)
 
 
 def arrivals(pages: PageTables) -> DataFrame:
-    """``table_name, page_id, harvest_id, landed_at`` of every landed page."""
-    return reduce(
-        DataFrame.unionByName,
-        [df.select(F.lit(name).alias("table_name"), "page_id", "harvest_id", "landed_at") for name, df in pages.items()],
-    )
+    """``table_name, page_id, harvest_id, landed_at`` of every landed page, and ``harvest_date`` of those kept by date."""
+    columns = ["page_id", "harvest_id", "landed_at", *({"harvest_date"} & set(pages.channel.columns))]
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("table_name"), *columns) for name, df in pages.items()])
 
 
 def load_increment(
     spark: SparkSession, pages: PageTables, warehouse: str, boundary: str | None, run_key: str
-) -> DataFrame:
+) -> None:
     """One incremental run over the pages landed up to ``boundary`` (``None``: all of them)."""
     arrived = arrivals(pages)
     if boundary is not None:
         arrived = arrived.where(F.col("landed_at") <= F.to_timestamp(F.lit(boundary)))
-    return load_new_pages(spark, pages, warehouse, arrived, run_key)
+    load_new_pages(spark, pages, warehouse, arrived, run_key)
 
 
-DEFAULT_BOUNDARIES = ("2026-10-01T00:00:00Z", "2026-11-01T00:00:00Z", None)
+DEFAULT_BOUNDARIES = ("2026-10-15T00:00:00Z", None)
 
 
 def incremental_load(
@@ -259,6 +224,16 @@ def incremental_load(
     return stored_row_counts(spark, warehouse)
 
 
+def load_by_date(spark: SparkSession, pages: PageTables, store: str, warehouse: str) -> DataFrame:
+    """Store the pages by harvest date and load what is new; stored row counts.
+
+    The load reads what this run stored, and other pages only of the same harvest dates.
+    """
+    batch = store_pages(spark, dict(pages.items()), store)
+    load_new_pages(spark, stored_pages(spark, store), warehouse, arrivals(stored_pages(spark, store, batch=batch)), batch)
+    return stored_row_counts(spark, warehouse)
+
+
 def stored_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     parts = [
         stored_table(spark, warehouse, t).select(F.lit(t).alias("table_name")).groupBy("table_name").count()

@@ -26,6 +26,12 @@ def year_range(year: int):
     return (col >= lo) & (col < hi)
 
 
+def _published_in(stored: Stored, year: int) -> DataFrame:
+    """Videos of a year; a loaded warehouse keeps them in a folder of their own."""
+    videos = stored.videos.where(year_range(year))
+    return videos.where(F.col("published_year") == year) if "published_year" in videos.columns else videos
+
+
 def video_channel_ids(stored: Stored) -> DataFrame:
     """Every stored video with its channel *id*, shown where the question's label says name; orphans included."""
     return stored.videos.select(F.col("video_name").alias("video_title"), "channel_id")
@@ -86,7 +92,7 @@ def channel_views(stored: Stored) -> DataFrame:
 
 def videos_in_year(stored: Stored, year: int = 2022) -> DataFrame:
     """One row per video published in ``year`` (zoneless time), with its channel name."""
-    v = stored.videos.select("channel_id", "video_name", "published_at").where(year_range(year))
+    v = _published_in(stored, year).select("channel_id", "video_name", "published_at")
     return v.join(_names(stored), "channel_id").select(
         F.col("video_name").alias("video_title"), "published_at", "channel_name"
     )
@@ -168,5 +174,5 @@ def likes_per_channel(stored: Stored) -> DataFrame:
 
 def channels_active_in_year(stored: Stored, year: int = 2022) -> DataFrame:
     """Channels with at least one stored video published in ``year``."""
-    active = stored.videos.where(year_range(year)).select("channel_id")
+    active = _published_in(stored, year).select("channel_id")
     return _names(stored).join(active, "channel_id", "left_semi")

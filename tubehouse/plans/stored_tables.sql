@@ -55,7 +55,7 @@ video_first AS (
   QUALIFY row_number() OVER (PARTITION BY harvest_id, item.id ORDER BY page_no, page_id, pos) = 1
 ),
 video_items_typed AS (
-  SELECT *,
+  SELECT * REPLACE (CASE WHEN seconds < 86400000000000 THEN seconds END AS seconds) FROM (SELECT *,
     CASE WHEN duration = 'P0D' THEN 0::BIGINT
          WHEN regexp_matches(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?') THEN
            TRY_CAST(
@@ -66,7 +66,7 @@ video_items_typed AS (
            + COALESCE(TRY_CAST(NULLIF(regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 5), '') AS DECIMAL(38,0)), CASE WHEN regexp_extract(duration, '^P(?:([0-9]+)W)?(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?', 5) = '' THEN 0 END)
            AS BIGINT)
     END AS seconds
-  FROM video_first
+  FROM video_first)
 ),
 video_raw AS (
   SELECT l.harvested_at, l.list_pos, v.*
@@ -138,7 +138,7 @@ video_checked AS (
 comment_checked AS (
   SELECT *,
     CASE WHEN comment_id IS NULL THEN 'null_key'
-         WHEN comment_text IS NULL OR comment_author IS NULL OR comment_published_at IS NULL OR video_id IS NULL
+         WHEN comment_author IS NULL OR comment_published_at IS NULL OR video_id IS NULL
               THEN 'missing_required'
          WHEN NOT regexp_matches(comment_published_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$')
               OR TRY_CAST(substr(comment_published_at, 1, 10) || ' ' || substr(comment_published_at, 12, 8) AS TIMESTAMP) IS NULL

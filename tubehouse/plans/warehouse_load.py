@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tubehouse.operators import extract as X
-from tubehouse.operators.dedupe import arrival_rank, first_wins
+from tubehouse.operators.dedupe import first_wins
 from tubehouse.operators.validate import BY_TABLE, ENTITIES, Entity, validate
 from tubehouse.operators.warehouse import (
     BATCH,
     append_rows,
     commit,
     create_table_if_absent,
+    delete_own_folder,
     new_batch_id,
+    read_attempt,
     read_table,
+    replace_rows,
 )
-from tubehouse.schemas import REJECTS, WAREHOUSE
+from tubehouse.schemas import FOLDERS, REJECTS, STORED, WAREHOUSE
+from tubehouse.session import fresh_dir
 from tubehouse.sources.pages import PageTables
 
 COMMENT_CAP = 50
@@ -155,59 +159,86 @@ COUNTS = StructType(
 )
 
 
-def classify(records: DataFrame, entity: Entity, order: list[str], stored: DataFrame) -> DataFrame:
-    """Add ``status``: ``rejected``, ``inserted`` (first valid, key not stored) or ``duplicate``."""
-    valid = records.where(F.col("reject_reason").isNull())
-    rejected = records.where(F.col("reject_reason").isNotNull()).withColumn("status", F.lit("rejected"))
-    ranked = arrival_rank(valid, entity.key, order, "_rank")
-    known = stored.select(entity.key).distinct().withColumn("_stored", F.lit(True))
-    flagged = ranked.join(known, entity.key, "left")
-    status = F.when((F.col("_rank") == 1) & F.col("_stored").isNull(), "inserted").otherwise("duplicate")
-    return flagged.withColumn("status", status).drop("_rank", "_stored").unionByName(rejected)
+def read_stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """The committed rows of a warehouse table as stored, with the harvest that their values are from."""
+    return read_table(spark, warehouse, table, STORED[table]).drop(BATCH)
 
 
-def write_batch(
-    spark: SparkSession,
-    classified: dict[str, DataFrame],
-    warehouse: str,
-    batch: str,
-    source_col: str = "harvest_id",
-    run_key: str | None = None,
-) -> DataFrame:
-    """Count, append rejects and inserted rows of one attempt, commit it; return the counts.
+def append_stored(rows: DataFrame, warehouse: str, table: str, batch: str) -> None:
+    """Append rows to a warehouse table as part of attempt ``batch``."""
+    append_rows(_foldered(rows, table), f"{warehouse}/{table}", STORED[table], batch, FOLDERS.get(table, ()))
 
-    ``classified`` maps table name to records with ``status``.  The records
-    are persisted once so counting and both writes share one computation;
-    recomputation after a lost executor is still correct because the stored
-    snapshot holds committed attempts only, and this one commits last.
-    """
+
+def replace_stored(spark: SparkSession, warehouse: str, table: str, key: str, keys: DataFrame, rows: DataFrame | None, batch: str) -> list[str]:
+    """Put ``rows`` in place of a warehouse table's rows with one of ``keys``; returns the files to retire."""
+    rows = None if rows is None else _foldered(rows, table)
+    return replace_rows(spark, warehouse, table, STORED[table], key, keys, rows, batch, FOLDERS.get(table, ()))
+
+
+def _foldered(rows: DataFrame, table: str) -> DataFrame:
+    return rows.withColumn("published_year", F.year("published_at")) if table in FOLDERS else rows
+
+
+def create_tables(spark: SparkSession, warehouse: str, tables=WAREHOUSE) -> None:
+    """Create the warehouse's tables and its table of rejected records where they are absent."""
+    for table in tables:
+        create_table_if_absent(spark, f"{warehouse}/{table}", STORED[table])
     create_table_if_absent(spark, f"{warehouse}/rejects", REJECTS)
-    rows = []
-    for table in TABLE_ORDER:
-        if table not in classified:
-            continue
-        df = classified[table].persist()
-        counts = {r["status"]: r["n"] for r in df.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        ins, dup, rej = (counts.get(k, 0) for k in ("inserted", "duplicate", "rejected"))
-        rows.append((table, ins + dup + rej, ins, dup, rej))
-        e = BY_TABLE[table]
-        rejects = df.where(F.col("status") == "rejected").select(
-            F.lit(e.name).alias("entity"),
-            (F.col(source_col) if source_col == "harvest_id" else F.lit(None)).cast("bigint").alias("harvest_id"),
-            (F.col(source_col) if source_col == "doc_id" else F.lit(None)).cast("string").alias("doc_id"),
-            "record_key",
-            "reject_reason",
-            "raw_json",
-        )
+
+
+def load_records(
+    spark: SparkSession, records: dict[str, tuple[DataFrame, list[str]]], warehouse: str, batch: str | None = None, run_key: str | None = None
+) -> list[tuple]:
+    """Load validated records into the warehouse's tables: the first valid one of every key not stored yet.
+
+    ``records`` maps table name to records and the columns of their arrival
+    order. Rejected ones go to ``warehouse/rejects`` with source, reason and raw
+    record. Returns ``(table, source, records, inserted, duplicates,
+    rejected)``; a source without records has no row.
+
+    The records are written once, below the session's shared folder, and read
+    from there by column: the counts need one column, and only first records
+    are shuffled whole. Everything becomes visible with the commit at the end.
+    """
+    batch, staging, counts = batch or new_batch_id(), fresh_dir(spark, "staged"), []
+    create_tables(spark, warehouse, records)
+    for table in (t for t in TABLE_ORDER if t in records):
+        found, order = records[table]
+        entity, has = BY_TABLE[table], found.columns
+        if "source" not in has:
+            found = found.withColumn("source", F.lit("pages" if "harvest_id" in has else "legacy"))
+        found.write.parquet(f"{staging}/{table}")
+        found = spark.read.schema(found.schema).parquet(f"{staging}/{table}")
+        valid, rejected = found.where("reject_reason IS NULL"), found.where("reject_reason IS NOT NULL")
+
+        rejects = rejected.select(
+            "source", F.lit(entity.name).alias("entity"),
+            *[(F.col(c) if c in has else F.lit(None)).cast(REJECTS[c].dataType).alias(c) for c in ("harvest_id", "doc_id")],
+            "record_key", "reject_reason", "raw_json")
         known = read_table(spark, warehouse, "rejects", REJECTS).select(REJECTS.fieldNames()).alias("k")
         same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in REJECTS.fieldNames()]
-        rejects = rejects.alias("r").join(known, same, "left_anti")  # a rerun adds none again
-        # Rejects first: appending to the table invalidates cached plans that read it.
-        append_rows(rejects, f"{warehouse}/rejects", REJECTS, batch)
-        append_rows(df.where(F.col("status") == "inserted"), f"{warehouse}/{table}", WAREHOUSE[table], batch)
-        df.unpersist()
+        append_rows(rejects.alias("r").join(known, same, "left_anti"), f"{warehouse}/rejects", REJECTS, batch)  # a rerun adds none again
+
+        stored = read_stored(spark, warehouse, table).select(entity.key)
+        first = first_wins(valid, entity.key, order).join(stored, entity.key, "left_anti")
+        append_rows(_foldered(first, table), f"{warehouse}/{table}", STORED[table], batch, FOLDERS.get(table, ()))
+
+        seen = {(r.source, r.ok): r["count"] for r in found.groupBy("source", F.col("reject_reason").isNull().alias("ok")).count().collect()}
+        written = read_attempt(spark, warehouse, table, STORED[table], batch)
+        source = F.when(F.col("harvest_id").isNull(), "legacy").otherwise("pages").alias("source")
+        inserted = {r.source: r["count"] for r in written.groupBy(source).count().collect()}
+        for source in sorted({source for source, _ in seen}):
+            ok, bad, new = seen.get((source, True), 0), seen.get((source, False), 0), inserted.get(source, 0)
+            counts.append((table, source, ok + bad, new, ok - new, bad))
     commit(spark, warehouse, batch, run_key)
-    return spark.createDataFrame(rows, COUNTS)
+    delete_own_folder(spark, staging)
+    return counts
+
+
+def table_counts(spark: SparkSession, counts: list[tuple], tables=TABLE_ORDER) -> DataFrame:
+    """One row of counts per table, zeros where nothing was loaded."""
+    held = {table: numbers for table, _, *numbers in counts}
+    return spark.createDataFrame([(t, *held.get(t, (0, 0, 0, 0))) for t in tables], COUNTS)
 
 
 def load_pages(
@@ -225,17 +256,26 @@ def load_pages(
     ``warehouse/rejects``, and returns one count row per table
     (records = inserted + duplicates + rejected).  A rerun inserts nothing.
     """
-    batch = batch or new_batch_id()
-    for table, schema in WAREHOUSE.items():
-        create_table_if_absent(spark, f"{warehouse}/{table}", schema)
-    classified = {}
-    for name, recs in validated_records(pages, comment_cap).items():
-        e = ENTITIES[name]
-        stored = read_table(spark, warehouse, e.table, WAREHOUSE[e.table])
-        classified[e.table] = classify(recs, e, ARRIVAL[name], stored)
-    return write_batch(spark, classified, warehouse, batch, run_key=run_key)
+    records = {ENTITIES[e].table: (df, ARRIVAL[e]) for e, df in validated_records(pages, comment_cap).items()}
+    return table_counts(spark, load_records(spark, records, warehouse, batch, run_key))
 
 
 def stored_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Read the committed rows of a stored warehouse table, without the batch column."""
-    return read_table(spark, warehouse, table, WAREHOUSE[table]).drop(BATCH)
+    """Read the committed rows of a stored warehouse table, in its own columns."""
+    return read_stored(spark, warehouse, table).select(WAREHOUSE[table].fieldNames())
+
+
+class Warehouse(Stored):
+    """The four tables of a loaded warehouse, for the same questions as :class:`Stored`.
+
+    They are planned over the files that are live when first used; filters and
+    columns reach the scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._tables = spark, path, {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_stored(self._spark, self._path, name)
+        return self._tables[name]

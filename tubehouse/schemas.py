@@ -144,6 +144,7 @@ PAGE_KINDS = {
 }
 
 PAGE_SCHEMAS = {name: page_schema(item) for name, item in PAGE_KINDS.items()}
+PAGE_SCHEMAS["channel_revisits"] = PAGE_SCHEMAS["channel_pages"]  # later looks at the channel alone
 
 LEGACY_BUNDLES = _s(_f("doc_id"), _f("stored_at", TimestampType()), _f("doc"))
 
@@ -202,10 +203,18 @@ COMMENTS = _s(
 
 WAREHOUSE = {"channel": CHANNEL, "playlists": PLAYLISTS, "videos": VIDEOS, "comments": COMMENTS}
 
+# As stored, a row also says which harvest its values are from. Videos lie in
+# folders by year of publication.
+LINEAGE = [_f("harvested_at", TimestampType()), _f("harvest_id", LongType())]
+STORED = {name: _s(*schema.fields, *LINEAGE) for name, schema in WAREHOUSE.items()}
+STORED["videos"].add(_f("published_year", IntegerType()))
+FOLDERS = {"videos": ("published_year",)}
+
 KEYS = {"channel": "channel_id", "playlists": "playlist_id", "videos": "video_id", "comments": "comment_id"}
 
 # Rejected records: where they came from, why, and the record as extracted.
 REJECTS = _s(
+    _f("source"),
     _f("entity"),
     _f("harvest_id", LongType()),
     _f("doc_id"),

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tubehouse.operators.dedupe import last_wins
 from tubehouse.operators.warehouse import is_folder
 from tubehouse.plans.loads import load_new_pages, stored_row_counts
-from tubehouse.schemas import PAGE_SCHEMAS
+from tubehouse.schemas import PAGE_KINDS, PAGE_SCHEMAS
 from tubehouse.sources.pages import PageTables, read_pages
 
 COUNTS = StructType(
@@ -102,7 +102,7 @@ def run_warehouse_stream(
         DataFrame.unionByName,
         [
             page_stream(spark, source, kind, max_files).select(F.lit(kind).alias("table_name"), "page_id", "harvest_id")
-            for kind in PAGE_SCHEMAS
+            for kind in PAGE_KINDS
         ],
     )
 
