@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,17 +19,11 @@ def test_heavy_hitters_bounds(spark):
     items = [f"hot{i}" for i in range(5) for _ in range(400)] + [f"t{rng.randrange(50000)}" for _ in range(60000)]
     df = spark.createDataFrame([(x,) for x in items], "tag string").repartition(7)
     n = len(items)
-    got = {r.tag: r.estimate for r in SK.heavy_hitters(df, "tag", 0.001, k=200).collect()}
-    exact = {}
-    for x in items:
-        exact[x] = exact.get(x, 0) + 1
-    eps = 1 / 201
-    for tag, c in exact.items():
-        if c >= 0.001 * n:
-            assert tag in got
-    for tag, est in got.items():
-        assert exact[tag] - eps * n <= est <= exact[tag]
-        assert exact[tag] >= (0.001 - eps) * n - 1e-9
+    got = {r.tag: r.estimate for r in SK.heavy_hitters(df, "tag", 0.001).collect()}
+    exact = Counter(items)
+    assert {tag for tag, c in exact.items() if c >= 0.001 * n} <= set(got)
+    for tag, estimate in got.items():
+        assert exact[tag] >= 0.0005 * n and abs(estimate - exact[tag]) <= 0.0005 * n
 
 
 def test_approx_distinct_close_to_exact(spark):

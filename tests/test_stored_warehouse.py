@@ -12,10 +12,12 @@ from tests.landing import at, channel, frame, landing, page, video
 from tubehouse.functions.duration import duration_seconds
 from tubehouse.operators.warehouse import live_paths, read_table
 from tubehouse.plans import channels as CH
+from tubehouse.plans import current as CU
 from tubehouse.plans import loads as LD
 from tubehouse.plans import migration as M
 from tubehouse.plans import questions as Q
 from tubehouse.plans.bundles import build_bundles
+from tubehouse.plans.requests import serve_requests
 from tubehouse.plans.warehouse_load import Warehouse, load_pages, read_stored, stored_table, stored_tables
 from tubehouse.schemas import KEYS, REJECTS
 from tubehouse.session import fresh_dir
@@ -212,3 +214,37 @@ def test_growth_and_daily_counters(spark, pages):
     assert sorted(map(tuple, CH.channel_growth(records).collect())) == [("UCa", 2, 100, 150, 50, 2, 2, 0, 19), ("UCb", 2, 900, 880, -20, 5, 6, 1, 3)]
     days = [(r.day.day, r.channel_views, r.total_videos, r.measured) for r in CH.daily_counters(records).where("channel_id = 'UCb'").orderBy("day").collect()]
     assert days == [(2, 900, 5, True), (3, 900, 5, False), (4, 900, 5, False), (5, 880, 6, True)]
+
+
+# --------------------------------------------------------- scheduled jobs
+
+
+def test_runs_keep_the_tables_current(spark, pages):
+    visits = frame(spark, "channel_revisits", [page(40, 22, "UCb", []), page(41, 23, "UCa", [channel("Alpha", "170")]), page(42, 24, "UCb", [channel("Beta 2", "950")])])
+    warehouse, days = fresh_dir(spark, "current"), [f"2026-09-{d:02d}T23:00:00Z" for d in (2, 22)]
+    runs = lambda: {(r.run, r.table_name): tuple(r)[2:] for r in CU.keep_current(spark, pages, visits, warehouse, (*days, None)).collect()}
+    got = runs()
+    assert {k: v for k, v in got.items() if k[1] == "channel"} == {(1, "channel"): (2, 0, 0, 2), (2, "channel"): (0, 1, 1, 1), (3, "channel"): (1, 1, 0, 2)}
+    assert {k: v for k, v in got.items() if k[1] == "videos"} == {(1, "videos"): (3, 0, 0, 3), (2, "videos"): (1, 1, 1, 3), (3, "videos"): (1, 0, 0, 4)}
+    assert {k: v for k, v in got.items() if k[1] == "comments"} == {(1, "comments"): (3, 0, 0, 3), (2, "comments"): (1, 1, 1, 3), (3, "comments"): (1, 0, 0, 4)}
+    assert {k: v for k, v in got.items() if k[1] == "playlists"} == {(1, "playlists"): (1, 0, 0, 1), (2, "playlists"): (0, 0, 1, 0), (3, "playlists"): (1, 0, 0, 1)}
+    assert {r.channel_id: (r.channel_name, r.channel_views) for r in stored_table(spark, warehouse, "channel").collect()} == {"UCa": ("Alpha", 170), "UCb": ("Beta 2", 950)}
+    assert {r.comment_id: r.comment_text for r in stored_table(spark, warehouse, "comments").collect()}["k1"] == "hi, edited"
+    before = contents(spark, warehouse)
+    assert runs() == got and contents(spark, warehouse) == before
+
+
+def test_requests_are_served_once(spark, pages):
+    asked = [(5, 3, "UCa"), (4, 1, "UCa"), (1, 2, "UCb"), (2, 2, " "), (3, 2, None), (6, 4, "UCold"), (7, 4, "uca"), (8, 4, "UCb ")]
+    requests = spark.createDataFrame([(t, at(d), ref) for t, d, ref in asked], "ticket_id long, requested_at timestamp, channel_ref string")
+    bundles = spark.createDataFrame([("d1", at(1), json.dumps({"channel_information": {"channel_id": "UCold"}}))], "doc_id string, stored_at timestamp, doc string")
+    store, warehouse = fresh_dir(spark, "bundles"), fresh_dir(spark, "stored")
+    serve = lambda: {r.ticket_id: tuple(r)[1:] for r in serve_requests(spark, requests, bundles, pages, store, warehouse).collect()}
+    none = (None, None, None, None)
+    first = serve()
+    assert first == {4: ("stored", 1, 0, 2, 3), 5: ("exists", *none), 1: ("stored", 2, 1, 2, 1), 2: ("empty", *none), 3: ("empty", *none),
+                     6: ("exists", *none), 7: ("no_data", *none), 8: ("no_data", *none)}
+    before = contents(spark, warehouse)
+    assert len(before["comments"]) == 3 and len(before["channel"]) == 2
+    assert {t: o[0] for t, o in serve().items()} == {t: "exists" if o[0] == "stored" else o[0] for t, o in first.items()}
+    assert contents(spark, warehouse) == before

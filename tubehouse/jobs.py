@@ -19,6 +19,7 @@ from tubehouse.plans import page_reports as PR
 from tubehouse.plans import bundles as B
 from tubehouse.plans import channels as CH
 from tubehouse.plans import commenters as CM
+from tubehouse.plans import current as CU
 from tubehouse.plans import insights as IN
 from tubehouse.plans import legacy as L
 from tubehouse.plans import loads as LD
@@ -402,6 +403,17 @@ def load_new_pages_by_date(spark: SparkSession, folder: str, store: str | None =
     return LD.load_by_date(spark, pages(spark, folder), store or fresh_dir(spark, "pages"), warehouse or fresh_dir(spark, "warehouse"))
 
 
+def keep_warehouse_current(spark: SparkSession, folder: str, boundaries=LD.DEFAULT_BOUNDARIES, warehouse: str | None = None) -> DataFrame:
+    """Scheduled runs that keep the warehouse at the newest valid records; what each run changed."""
+    return CU.keep_current(spark, pages(spark, folder), channel_visits(spark, folder)[1], warehouse or fresh_dir(spark, "warehouse"), boundaries)
+
+
+def serve_harvest_requests(spark: SparkSession, folder: str, store: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Store and migrate the bundles of requested channels that are not held yet; each ticket's outcome."""
+    req = read_harvest_requests(spark, f"{folder.rstrip('/')}/harvest_requests.parquet")
+    return RQ.serve_requests(spark, req, bundles(spark, folder), pages(spark, folder), store or fresh_dir(spark, "bundles"), warehouse or fresh_dir(spark, "warehouse"))
+
+
 # ------------------------------------------------------- channels over time
 
 def channel_visits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -7,17 +7,8 @@ the rows costs one small summary per task.
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-# Tasks receive this module's functions by value, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # HyperLogLog++ relative standard deviation; 1% keeps every channel well
 # inside a 5% error bound.
@@ -26,8 +17,9 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
-# Misra-Gries counters per partition; undercount at most N / (k + 1).
-HEAVY_HITTER_COUNTERS = 4_000
+# Items that a summary of frequent ones tracks; an estimate is off by at most
+# 3.5 / HEAVY_HITTERS_TRACKED of all occurrences.
+HEAVY_HITTERS_TRACKED = 100_000
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
@@ -45,37 +37,14 @@ def approx_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str,
     return df.where(F.col(value).isNotNull()).groupBy(group).agg(*aggs)
 
 
-_SUMMARY = StructType([StructField("item", StringType()), StructField("count", LongType())])
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf["item"].value_counts()
-            counts = counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > k:
-                # Subtract the (k+1)-th largest count from all and keep the positives.
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(items: DataFrame, column: str, min_share: float, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Items whose frequency may reach ``min_share`` of all occurrences, with estimated counts.
+def heavy_hitters(items: DataFrame, column: str, min_share: float) -> DataFrame:
+    """Items that make up ``min_share`` of all occurrences or more, with estimated counts.
 
-    Each partition keeps a Misra-Gries summary of ``k`` counters; summing
-    the summaries undercounts any item by at most ``N / (k + 1)``.  An item
-    is reported when its estimate reaches ``(min_share - 1/(k+1)) * N``, so
-    every item at ``min_share`` or above is reported and nothing far below it.
+    An estimate is off by a small fraction of ``min_share``, so every such item
+    is reported and none with less than half of that share.
     """
-    occurrences = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    total = occurrences.count()
-    summaries = occurrences.mapInPandas(_misra_gries(k), _SUMMARY)
-    estimates = summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
-    threshold = (min_share - 1.0 / (k + 1)) * total
-    return estimates.where(F.col("estimate") >= F.lit(threshold)).select(
-        F.col("item").alias(column), F.col("estimate").cast("bigint").alias("estimate")
+    top = F.expr(f"approx_top_k({column}, {int(2 / min_share)}, {HEAVY_HITTERS_TRACKED})").alias("top")
+    found = items.where(F.col(column).isNotNull()).agg(top, F.count(column).alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= 0.75 * min_share * F.col("total")).select(
+        F.col("item").alias(column), F.col("count").cast("bigint").alias("estimate")
     )

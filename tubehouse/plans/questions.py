@@ -60,12 +60,8 @@ def top_by_channel_views(stored: Stored, k: int = 10) -> DataFrame:
 def comments_with_context(stored: Stored) -> DataFrame:
     """One row per stored comment with text, with its video title and channel name."""
     c = stored.comments.select("video_id", "comment_text").where(F.col("comment_text").isNotNull())
-    v = stored.videos.select("video_id", "channel_id", "video_name")
-    return (
-        c.join(v, "video_id")
-        .join(_names(stored), "channel_id")
-        .select("channel_name", F.col("video_name").alias("video_title"), "comment_text")
-    )
+    v = stored.videos.select("video_id", "channel_id", "video_name").join(_names(stored), "channel_id")  # comments are shuffled once, by video
+    return c.join(v, "video_id").select("channel_name", F.col("video_name").alias("video_title"), "comment_text")
 
 
 def videos_by_likes(stored: Stored) -> DataFrame:
@@ -117,14 +113,9 @@ def avg_duration(stored: Stored) -> DataFrame:
 
 def most_commented_channel(stored: Stored) -> DataFrame:
     """The channel name with the most stored comments; ties go to the smallest name."""
-    c = stored.comments.select("comment_id", "video_id")
-    v = stored.videos.select("video_id", "channel_id")
-    counts = (
-        c.join(v, "video_id")
-        .join(_names(stored), "channel_id")
-        .groupBy("channel_name")
-        .agg(F.count("comment_id").alias("num_comments"))
-    )
+    per_video = stored.comments.groupBy("video_id").agg(F.count("comment_id").alias("n"))
+    v = stored.videos.select("video_id", "channel_id").join(_names(stored), "channel_id")
+    counts = per_video.join(v, "video_id").groupBy("channel_name").agg(F.sum("n").alias("num_comments"))
     return counts.orderBy(F.col("num_comments").desc(), F.col("channel_name")).limit(1)
 
 

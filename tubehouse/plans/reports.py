@@ -37,24 +37,19 @@ def _comment_channels(stored: Stored) -> DataFrame:
 
 def channel_summary(stored: Stored) -> DataFrame:
     """One overview row per stored channel."""
-    v = stored.videos.groupBy("channel_id").agg(
+    comments = stored.comments.groupBy("video_id").agg(_count().alias("comments"))
+    v = stored.videos.join(comments, "video_id", "left").groupBy("channel_id").agg(
         _count().alias("videos"),
         F.sum("view_count").alias("views"),
         F.sum("like_count").alias("likes"),
+        F.sum("comments").alias("comments"),
         F.avg("duration").alias("avg_duration"),
         F.min("published_at").alias("first_published"),
         F.max("published_at").alias("last_published"),
     )
-    per_video = stored.comments.groupBy("video_id").agg(_count().alias("n"))
-    c = (
-        per_video.join(stored.videos.select("video_id", "channel_id"), "video_id")
-        .groupBy("channel_id")
-        .agg(F.sum("n").alias("comments"))
-    )
     return (
         stored.channel.select("channel_id", "channel_name")
         .join(v, "channel_id", "left")
-        .join(c, "channel_id", "left")
         .select(
             "channel_id",
             "channel_name",

@@ -186,6 +186,18 @@ def create_tables(spark: SparkSession, warehouse: str, tables=WAREHOUSE) -> None
     create_table_if_absent(spark, f"{warehouse}/rejects", REJECTS)
 
 
+def append_rejects(spark: SparkSession, rejected: DataFrame, entity: Entity, warehouse: str, batch: str) -> None:
+    """Append rejected records to ``warehouse/rejects``, but none that are there already."""
+    source = F.col("source") if "source" in rejected.columns else F.lit("pages")
+    rejects = rejected.select(
+        source.alias("source"), F.lit(entity.name).alias("entity"),
+        *[(F.col(c) if c in rejected.columns else F.lit(None)).cast(REJECTS[c].dataType).alias(c) for c in ("harvest_id", "doc_id")],
+        "record_key", "reject_reason", "raw_json")
+    known = read_table(spark, warehouse, "rejects", REJECTS).select(REJECTS.fieldNames()).alias("k")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in REJECTS.fieldNames()]
+    append_rows(rejects.alias("r").join(known, same, "left_anti"), f"{warehouse}/rejects", REJECTS, batch)
+
+
 def load_records(
     spark: SparkSession, records: dict[str, tuple[DataFrame, list[str]]], warehouse: str, batch: str | None = None, run_key: str | None = None
 ) -> list[tuple]:
@@ -210,20 +222,12 @@ def load_records(
         found.write.parquet(f"{staging}/{table}")
         found = spark.read.schema(found.schema).parquet(f"{staging}/{table}")
         valid, rejected = found.where("reject_reason IS NULL"), found.where("reject_reason IS NOT NULL")
-
-        rejects = rejected.select(
-            "source", F.lit(entity.name).alias("entity"),
-            *[(F.col(c) if c in has else F.lit(None)).cast(REJECTS[c].dataType).alias(c) for c in ("harvest_id", "doc_id")],
-            "record_key", "reject_reason", "raw_json")
-        known = read_table(spark, warehouse, "rejects", REJECTS).select(REJECTS.fieldNames()).alias("k")
-        same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in REJECTS.fieldNames()]
-        append_rows(rejects.alias("r").join(known, same, "left_anti"), f"{warehouse}/rejects", REJECTS, batch)  # a rerun adds none again
-
+        seen = {(r.source, r.ok): r["count"] for r in found.groupBy("source", F.col("reject_reason").isNull().alias("ok")).count().collect()}
+        if not all(ok for _, ok in seen):
+            append_rejects(spark, rejected, entity, warehouse, batch)
         stored = read_stored(spark, warehouse, table).select(entity.key)
         first = first_wins(valid, entity.key, order).join(stored, entity.key, "left_anti")
-        append_rows(_foldered(first, table), f"{warehouse}/{table}", STORED[table], batch, FOLDERS.get(table, ()))
-
-        seen = {(r.source, r.ok): r["count"] for r in found.groupBy("source", F.col("reject_reason").isNull().alias("ok")).count().collect()}
+        append_stored(first, warehouse, table, batch)
         written = read_attempt(spark, warehouse, table, STORED[table], batch)
         source = F.when(F.col("harvest_id").isNull(), "legacy").otherwise("pages").alias("source")
         inserted = {r.source: r["count"] for r in written.groupBy(source).count().collect()}
