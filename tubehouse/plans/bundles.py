@@ -25,6 +25,7 @@ from tubehouse.operators.warehouse import (
     commit,
     create_table_if_absent,
     new_batch_id,
+    read_attempt,
     read_table,
 )
 from tubehouse.plans.warehouse_load import page_records
@@ -90,42 +91,33 @@ def bundle_parts(pages: PageTables) -> dict[str, DataFrame]:
     return out
 
 
-def bundle_headers(pages: PageTables) -> DataFrame:
-    """One row per harvest with at least one page: when it ran and its section sizes."""
-    harvests = reduce(
-        DataFrame.unionByName,
-        [df.select("harvest_id", "harvested_at") for _, df in pages.items()],
-    ).groupBy("harvest_id").agg(F.min("harvested_at").alias("harvested_at"))
-    counts = None
-    for section, df in section_records(pages).items():
-        c = df.groupBy("harvest_id").agg(F.count(F.lit(1)).alias(f"n_{section}s"))
-        counts = c if counts is None else counts.join(c, "harvest_id", "full")
-    out = harvests.join(counts, "harvest_id", "left")
-    return out.select(
-        "harvest_id",
-        "harvested_at",
-        *[F.coalesce(f"n_{s}s", F.lit(0)).cast("bigint").alias(f"n_{s}s") for s in ("channel", "playlist", "video", "comment")],
-    )
+def harvests(pages: PageTables) -> DataFrame:
+    """One row per harvest with at least one page: when it ran."""
+    envelopes = [df.select("harvest_id", "harvested_at") for _, df in pages.items()]
+    return reduce(DataFrame.unionByName, envelopes).groupBy("harvest_id").agg(F.min("harvested_at").alias("harvested_at"))
 
 
 def build_bundles(spark: SparkSession, pages: PageTables, store: str) -> DataFrame:
     """Append the bundles of harvests not yet in the bundle store; return the stored headers of these harvests.
 
     Harvests already stored are skipped, so writing the same pages again adds
-    nothing.  Headers go to ``store/headers``, parts to ``store/<section>``.
+    nothing.  Parts go to ``store/<section>``, then headers, with the sizes
+    that the written parts have, to ``store/headers``.
     """
     batch = new_batch_id()
     create_table_if_absent(spark, f"{store}/headers", HEADERS)
     known = read_table(spark, store, "headers", HEADERS).select("harvest_id")
-    headers = bundle_headers(pages).join(known, "harvest_id", "left_anti")
-    parts = bundle_parts(pages)
-    for section, df in parts.items():
-        fresh = df.join(headers.select("harvest_id"), "harvest_id", "left_semi")
-        append_rows(fresh, f"{store}/{section}", PARTS[section], batch)
-    append_rows(headers, f"{store}/headers", HEADERS, batch)
+    ids = harvests(pages)
+    headers = ids.join(known, "harvest_id", "left_anti")
+    new = headers.select("harvest_id")
+    for section, parts in bundle_parts(pages).items():
+        append_rows(parts.join(new, "harvest_id", "left_semi"), f"{store}/{section}", PARTS[section], batch)
+        written = read_attempt(spark, store, section, PARTS[section], batch)
+        sizes = written.groupBy("harvest_id").agg(F.sum(F.size("records")).alias(f"n_{section}s"))
+        headers = headers.join(sizes, "harvest_id", "left")
+    append_rows(headers.na.fill(0), f"{store}/headers", HEADERS, batch)
     commit(spark, store, batch)
-    ids = reduce(DataFrame.unionByName, [df.select("harvest_id") for _, df in pages.items()]).distinct()
-    return read_table(spark, store, "headers", HEADERS).join(ids, "harvest_id", "left_semi").drop(BATCH)
+    return read_table(spark, store, "headers", HEADERS).join(ids.select("harvest_id"), "harvest_id", "left_semi").drop(BATCH)
 
 
 def read_bundle_section(spark: SparkSession, store: str, section: str) -> DataFrame:

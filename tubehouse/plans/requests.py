@@ -9,6 +9,7 @@ from tubehouse.operators.warehouse import read_table
 from tubehouse.plans.bundles import HEADERS, build_bundles, read_bundle_section
 from tubehouse.plans.legacy import records
 from tubehouse.plans.migration import migrate_bundles, named_harvests
+from tubehouse.session import fresh_dir
 from tubehouse.sources.legacy import section_elements
 from tubehouse.sources.pages import PageTables
 
@@ -63,7 +64,9 @@ def serve_requests(spark: SparkSession, requests: DataFrame, bundles: DataFrame,
         F.min(F.struct("harvested_at", "harvest_id"))["harvest_id"].alias("harvest_id"))
     asked = requests.where(~_is_blank(F.col("channel_ref")))
     first = asked.groupBy("channel_ref").agg(F.min(F.struct("requested_at", "ticket_id"))["ticket_id"].alias("first_ticket"))
-    refs = first.join(known, "channel_ref", "left").join(answers, "channel_ref", "left")
+    path = fresh_dir(spark, "served")
+    first.join(known, "channel_ref", "left").join(answers, "channel_ref", "left").write.parquet(path)  # used for every table of pages
+    refs = spark.read.parquet(path)
 
     new = refs.where("known IS NULL AND harvest_id IS NOT NULL").select("harvest_id").distinct()
     build_bundles(spark, pages.map(lambda df: df.join(new, "harvest_id", "left_semi")), store)
