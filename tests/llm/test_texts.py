@@ -158,6 +158,37 @@ def test_long_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d + k, k) for k in range(4) for d in (0, 10)}
 
 
+def test_reworded_items_are_found_in_other_prose(spark):
+    """Half of the documents have no id; every fifth word of the items is new."""
+    from tubehouse.llm.latent_leaks import find_leaks
+
+    items = [(k, prose(600 + k, 20 + k)) for k in range(40)]
+    texts = [f"{prose(k, 200)} {changed(t, k, len(t.split()) // 5)} {prose(50 + k, 80)}" for k, t in items]
+    docs = spark.createDataFrame([(k if k % 2 else None, t) for k, t in enumerate(texts)] + [(1000 + k, prose(700 + k, 400)) for k in range(40)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found <= {(k if k % 2 else None, k) for k in range(40)} and len(found) >= 0.95 * 40
+
+
+def test_rare_words_bound_misses_no_place():
+    """Against a plain count of the item's words around every passage."""
+    from tubehouse.llm.latent_leaks import STRIDE, WINDOW, Benchmark, common_words
+
+    r = np.random.default_rng(2)
+    bench = Benchmark([(k, prose(800 + k, int(r.integers(3, 60))), None) for k in range(30)], 0.25)
+    bench.weigh(r.integers(1, 1000, bench.unknown), 2000)
+    bench.expect(0.7)
+    docs = []
+    for k, item in enumerate(bench.items):
+        leak = item[np.sort(r.permutation(len(item))[: -(-7 * len(item) // 10)])]
+        docs.append(np.concatenate((r.integers(0, bench.unknown + 1, k), leak, r.integers(0, bench.unknown + 1, 3 * k))).astype(np.int32))
+    near = set(bench.places(docs))
+    for d, doc in enumerate(docs):
+        for start in range(0, max(1, len(doc) - WINDOW + STRIDE), STRIDE):
+            for k, item in enumerate(bench.items):
+                around = doc[max(0, start - len(item)) : start + WINDOW + len(item)]
+                assert common_words(item, around) < 0.7 * len(item) or (d, k, start) in near
+
+
 @pytest.mark.parametrize("documents", [100, 10_000, 3_000_000, 1_000_000_000])
 def test_new_words_hide_no_item_in_a_corpus_of_any_size(documents):
     from tubehouse.llm.latent_leaks import Benchmark
@@ -185,6 +216,15 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
     assert told.where("lang_pred = lang").count() >= 0.97 * told.count() > 0
 
 
+def test_long_texts_are_counted_in_parts(monkeypatch):
+    from tubehouse.llm import language_profiles as L
+
+    letters, text = L._letters(), f"{prose(1, 300)}\n É {prose(2, 300)}"
+    whole = dict(zip(*(x.tolist() for x in L.ngram_counts(text, letters))))
+    monkeypatch.setattr(L, "BLOCK", 100)
+    assert dict(zip(*(x.tolist() for x in L.text_counts(text, letters)))) == whole
+
+
 def test_texts_without_letters_have_no_language(docs):
     from tubehouse.llm.language_profiles import identify_languages, learn_profiles
 

@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tubehouse.llm.tables import map_rows, read_table
+from tubehouse.llm.text_ids import text_parts
 
 UNKNOWN = "und"
+#: About how many characters are counted at once; their arrays take many times as many bytes.
+BLOCK = 500_000
 
 
 def _letters() -> np.ndarray:
@@ -56,18 +59,37 @@ def ngram_counts(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(parts), np.concatenate(counts)
 
 
+def text_counts(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a text of any length, counted part by part."""
+    codes, n = zip(*(ngram_counts(part, letters) for part in text_parts(text, BLOCK)))
+    if len(codes) == 1:
+        return codes[0], n[0]
+    found, which = np.unique(np.concatenate(codes), return_inverse=True)
+    return found, np.bincount(which, np.concatenate(n)).astype(np.int64)
+
+
 def learn_profiles(labelled: DataFrame, size: int = 400) -> dict[str, np.ndarray]:
     """Each language's ``size`` most frequent n-grams, from ``(text, lang)`` rows."""
     letters = _letters()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            by: dict[str, list] = {}
+        waiting: dict[str, list[str]] = {}  # texts of a language that are counted together, up to about BLOCK characters
+        size: dict[str, int] = {}
+
+        def counts(lang: str) -> pa.RecordBatch:
+            codes, n = ngram_counts("\n".join(waiting.pop(lang)), letters)
+            size.pop(lang)
+            return pa.record_batch({"lang": [lang] * len(codes), "code": codes, "n": n})
+
+        for b in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
             for text, lang in zip(b[0].to_pylist(), b[1].to_pylist()):
-                by.setdefault(lang, []).append(text)
-            for lang, texts in by.items():
-                codes, n = ngram_counts("\n".join(texts), letters)
-                yield pa.record_batch({"lang": [lang] * len(codes), "code": codes, "n": n})
+                for part in text_parts(text, BLOCK):
+                    waiting.setdefault(lang, []).append(part)
+                    size[lang] = size.get(lang, 0) + len(part)
+                    if size[lang] >= BLOCK:
+                        yield counts(lang)
+        for lang in list(waiting):
+            yield counts(lang)
 
     counted = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").mapInArrow(count, "lang string, code long, n long")
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
@@ -91,7 +113,7 @@ class ProfileMatcher:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The nearest language, and 1 minus its distance as a share of the largest possible."""
-        codes, n = ngram_counts(text, self.letters) if text else (np.empty(0, np.int64),) * 2
+        codes, n = text_counts(text, self.letters) if text else (np.empty(0, np.int64),) * 2
         if not codes.size or not self.langs:
             return UNKNOWN, 0.0
         own = codes[np.argsort(-n, kind="stable")[: self.size]]
