@@ -26,7 +26,7 @@ are ignored. A null ``doc_id`` counts as the smallest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -234,23 +234,46 @@ def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50, smal
     about = first_part_counts(found, ones, percent).checkpoint()
     links = equal.select("a", "b").unionByName(linked(likeliest_partners(found, about, percent))).checkpoint()
     components = connected_components(links).checkpoint()
-    apart = pairs_apart(found, about, components, percent).checkpoint()
+    shared = lambda ids: shared_shingles(docs, ids, frequent, buckets)
+    apart = pairs_apart(found, about, components, percent, shared).checkpoint()
     if not apart.isEmpty():
         components = connected_components(components.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(linked(apart))).checkpoint()
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def pairs_apart(found: DataFrame, about: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, ids: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """``(doc_id, shared)``: how many of a document's shingles any other of the documents ``ids`` has, or more."""
+    def pack(batch):
+        doc, sets = zip(*shingle_sets(batch, frequent))
+        yield np.concatenate(sets), {"doc": np.repeat(np.array(doc, np.int64), [len(s) for s in sets])}
+
+    def merge(x):
+        order = np.argsort(x["key"], kind="stable")
+        key, doc = x["key"][order], x["doc"][order]
+        same = key[1:] == key[:-1]
+        doc, n = np.unique(doc[np.append(same, False) | np.append(False, same)], return_counts=True)
+        return {"doc_id": doc, "shared": n}
+
+    found = regroup(pick_texts(docs, ids).select("doc_id", "text"), pack, {"doc": np.int64}, merge, "doc_id long, shared long", buckets)
+    return found.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+
+
+def pairs_apart(found: DataFrame, about: DataFrame, components: DataFrame, percent: int, shared: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Pairs ``(a, b)`` that can link but do not lie in one component yet.
 
     Members of a crowd that are in its leader's component need no comparison
-    among themselves, so a crowd of copies gives no pairs.
+    among themselves, so a crowd of copies gives no pairs. Nor do texts that
+    have just a common passage: a member whose shingles are mostly its own, as
+    ``shared`` counts them over all members, can link with none of them.
     """
     placed = about.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     place = placed.select("doc_id", "component")
     member = found.where("crowd <> 0").groupBy("crowd", F.col("a").alias("leader"), F.col("b").alias("doc_id")).agg(F.sum("same").alias("same"))
     member = member.join(placed, "doc_id").join(place.toDF("leader", "main"), "leader").checkpoint()
+    loose = member.where("component <> main").select("crowd").distinct()
+    near = shared(member.join(loose, "crowd", "left_semi").select("doc_id").distinct())
+    member = member.join(near, "doc_id").where(f"100 * shared >= {percent} * n").checkpoint()
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))
     other = (F.col("a.crowd") == F.col("b.crowd")) & (F.col("a.component") != F.col("b.component")) & once
     crowded = member.where("component <> main").alias("a").join(member.alias("b"), other & can_link(percent, "least(a.crowded, b.crowded)")).select(
