@@ -242,20 +242,23 @@ def shingle_components(docs: DataFrame, percent: int = 75, crowd: int = 50, smal
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
-def shared_shingles(docs: DataFrame, ids: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """``(doc_id, shared)``: how many of a document's shingles any other of the documents ``ids`` has, or more."""
+def shared_shingles(docs: DataFrame, placed: DataFrame, frequent: np.ndarray, buckets: int, small: int = 1_000_000) -> DataFrame:
+    """``(doc_id, shared)``: of documents ``(doc_id, component)``, how many shingles each has, at most, in common with any other component."""
     def pack(batch):
         doc, sets = zip(*shingle_sets(batch, frequent))
-        yield np.concatenate(sets), {"doc": np.repeat(np.array(doc, np.int64), [len(s) for s in sets])}
+        lengths = [len(s) for s in sets]
+        yield np.concatenate(sets), {"doc": np.repeat(np.array(doc, np.int64), lengths), "component": np.repeat(batch["component"].to_numpy(), lengths)}
 
     def merge(x):
-        order = np.argsort(x["key"], kind="stable")
-        key, doc = x["key"][order], x["doc"][order]
-        same = key[1:] == key[:-1]
-        doc, n = np.unique(doc[np.append(same, False) | np.append(False, same)], return_counts=True)
+        order = np.lexsort((x["component"], x["key"]))
+        key, component = x["key"][order], x["component"][order]
+        cut = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+        apart = component[cut[:-1]] != component[cut[1:] - 1] if len(key) else np.zeros(0, bool)
+        doc, n = np.unique(x["doc"][order][np.repeat(apart, np.diff(cut))] if len(key) else x["doc"], return_counts=True)
         return {"doc_id": doc, "shared": n}
 
-    found = regroup(pick_texts(docs, ids).select("doc_id", "text"), pack, {"doc": np.int64}, merge, "doc_id long, shared long", buckets)
+    texts = docs.select("doc_id", "text").join(F.broadcast(placed) if placed.count() <= small else placed, "doc_id").select("doc_id", "text", "component")
+    found = regroup(texts, pack, {"doc": np.int64, "component": np.int64}, merge, "doc_id long, shared long", buckets)
     return found.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
 
 
@@ -264,15 +267,16 @@ def pairs_apart(found: DataFrame, about: DataFrame, components: DataFrame, perce
 
     Members of a crowd that are in its leader's component need no comparison
     among themselves, so a crowd of copies gives no pairs. Nor do texts that
-    have just a common passage: a member whose shingles are mostly its own, as
-    ``shared`` counts them over all members, can link with none of them.
+    have just a common passage, one by one or as groups of copies: ``shared``
+    bounds what a member has in common with all members of other components,
+    and where that is too little, none of them can link with it.
     """
     placed = about.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     place = placed.select("doc_id", "component")
     member = found.where("crowd <> 0").groupBy("crowd", F.col("a").alias("leader"), F.col("b").alias("doc_id")).agg(F.sum("same").alias("same"))
     member = member.join(placed, "doc_id").join(place.toDF("leader", "main"), "leader").checkpoint()
     loose = member.where("component <> main").select("crowd").distinct()
-    near = shared(member.join(loose, "crowd", "left_semi").select("doc_id").distinct())
+    near = shared(member.join(loose, "crowd", "left_semi").select("doc_id", "component").distinct())
     member = member.join(near, "doc_id").where(f"100 * shared >= {percent} * n").checkpoint()
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))
     other = (F.col("a.crowd") == F.col("b.crowd")) & (F.col("a.component") != F.col("b.component")) & once
