@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, mix, regroup, text_blocks
@@ -117,9 +117,10 @@ def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) ->
     """``(a, b, same, crowd)``: pairs of representatives and how many shingles of their first parts they share.
 
     A shingle with more than ``crowd`` documents pairs them, the smallest one
-    too, with the smallest one only, and those rows carry the group's
-    fingerprint in ``crowd``. How many such shingles a document has stands in a
-    row that pairs it with itself and has no ``crowd``.
+    too, with the smallest one only, and those rows carry the group's size and
+    fingerprint in ``crowd``, so that smaller groups sort first. How many such
+    shingles a document has stands in a row that pairs it with itself and has no
+    ``crowd``.
     """
     def pack(batch):
         part = [np.frombuffer(p, np.uint64) for p in batch["part"].to_pylist()]
@@ -143,7 +144,8 @@ def candidate_pairs(sets: DataFrame, percent: int, buckets: int, crowd: int) ->
         crowds = {}
         for i in np.flatnonzero(size > crowd):
             members = doc[cut[i] : cut[i + 1]]
-            crowds.setdefault(hash(members.tobytes()) | 1, [members, 0])[1] += 1
+            group = min(len(members), 2**23 - 1) << 40 | hash(members.tobytes()) % 2**40
+            crowds.setdefault(group, [members, 0])[1] += 1
         found += [np.column_stack((np.full(len(m), m[0]), m, np.full(len(m), times), np.full(len(m), group))) for group, (m, times) in crowds.items()]
         own, times = np.unique(doc[np.repeat(size > crowd, size)], return_counts=True)
         found.append(np.column_stack((own, own, times, np.zeros(len(own), np.int64))))
@@ -245,16 +247,23 @@ def pairs_apart(found: DataFrame, about: DataFrame, components: DataFrame, perce
     """Pairs ``(a, b)`` that can link but do not lie in one component yet.
 
     Members of a crowd that are in its leader's component need no comparison
-    among themselves, so a crowd of copies gives no pairs.
+    among themselves, so a crowd of copies gives no pairs. Others meet only in
+    crowds from which on both have enough shingles ``ahead`` to link: the first
+    crowd that two similar documents share, smallest crowds first, is one.
     """
     placed = about.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     place = placed.select("doc_id", "component")
     member = found.where("crowd <> 0").groupBy("crowd", F.col("a").alias("leader"), F.col("b").alias("doc_id")).agg(F.sum("same").alias("same"))
+    member = member.withColumn("ahead", F.sum("same").over(Window.partitionBy("doc_id").orderBy(F.desc("crowd"))))
     member = member.join(placed, "doc_id").join(place.toDF("leader", "main"), "leader").checkpoint()
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id"))
     other = (F.col("a.crowd") == F.col("b.crowd")) & (F.col("a.component") != F.col("b.component")) & once
-    crowded = member.where("component <> main").alias("a").join(member.alias("b"), other & can_link(percent, "least(a.crowded, b.crowded)")).select(
-        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"), "a.same")
+    met = member.where("component <> main").alias("a").join(member.alias("b"), other & can_link(percent, "least(a.ahead, b.ahead)")).select(
+        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+    each = F.transform(F.sequence(F.lit(1), F.col("same")), lambda k: F.xxhash64("crowd", k))  # one entry per shingle
+    entries = member.groupBy("doc_id").agg(F.flatten(F.collect_list(each)).alias("crowds"))
+    x, y = entries.toDF("a", "x"), entries.toDF("b", "y")
+    crowded = met.join(x, "a").join(y, "b").select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("same"))
     single = found.where("crowd = 0").join(place.toDF("a", "x"), "a").join(place.toDF("b", "y"), "b").where("x <> y")
     pairs = likely_pairs(crowded, about, percent).unionByName(likely_pairs(single, about, percent, "same + least(a.crowded, b.crowded)"))
     return pairs.select("a", "b").distinct()
