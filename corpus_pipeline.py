@@ -5,14 +5,15 @@ columns of ``documents``; the last one returns ids.
 
 The first stage numbers the rows in the order of their ids, those without one
 first. Later stages decide by this number, ``row_no``, so that rows without an
-id or with a shared one are documents of their own.
+id or with a shared one are documents of their own. A given column of that name
+is replaced; all others pass through.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubehouse.llm.byte_pairs import encode_documents, read_ranks
@@ -31,19 +32,27 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
 
 def by_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with the row's number as ``doc_id``, and the given id as ``given_id``."""
-    return docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed("row_no", "doc_id")
+    """``docs`` as ``(doc_id, text, row)``: the row's number, its text, and all its other columns, whatever their names."""
+    return docs.select(F.col("row_no").alias("doc_id"), "text", F.struct(*(c for c in docs.columns if c not in ("row_no", "text"))).alias("row"))
 
 
-def by_given_id(docs: DataFrame) -> DataFrame:
-    """Undoes ``by_row``."""
-    return docs.withColumnRenamed("doc_id", "row_no").withColumnRenamed("given_id", "doc_id")
+def given_columns(columns: list[str]) -> list[Column]:
+    """Undoes ``by_row``: ``columns`` as they were, ``text`` as it is now."""
+    now = {"row_no": F.col("doc_id").alias("row_no"), "text": F.col("text")}
+    return [now.get(c, F.col("row")[c].alias(c)) for c in columns]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; ``lang`` becomes the predicted one. Rows get their numbers."""
-    found = identify_languages(number_rows(docs), learn_profiles(docs), carry=True)
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns, "row_no")
+    """Documents in a language that the labelled ones teach; ``lang`` becomes the predicted one. Rows get their numbers.
+
+    Where no document has a language, none can be told apart and all stay.
+    """
+    profiles, numbered = learn_profiles(docs), number_rows(docs)
+    columns = [c for c in docs.columns if c != "row_no"] + ["row_no"]
+    if not profiles:
+        return numbered.select(columns)
+    found = identify_languages(by_row(numbered), profiles, carry=True).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*given_columns(columns), "lang_pred").withColumn("lang", F.col("lang_pred")).select(columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +63,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long strings that an earlier one has; those left without text go."""
-    kept = by_given_id(drop_repeats(by_row(docs), carry=True))
     whole = F.replace(F.make_valid_utf8(F.col("data").cast("string")), F.lit("\ufffd"), F.lit(""))  # a cut can leave part of a character
-    return kept.withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long")).where("n_removed = 0 OR trim(text) <> ''").select(docs.columns)
+    kept = drop_repeats(by_row(docs), carry=True).withColumn("text", whole).where("n_removed = 0 OR trim(text) <> ''")
+    return kept.select(given_columns(docs.columns)).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

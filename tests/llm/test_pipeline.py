@@ -20,3 +20,31 @@ def test_rows_without_an_own_id_are_documents_of_their_own(spark, tmp_path):
     kept = [(r.doc_id, r.text) for r in docs.collect()]
     assert sorted(i or 0 for i, _ in kept) == [0, 0, 5, 6, 7]
     assert {(None, prose(2, 90)), (5, prose(5, 90)), (6, prose(6, 90)), (7, prose(7, 90))} < set(kept)
+
+
+def test_further_columns_pass_through_and_unlabelled_documents_stay(spark, tmp_path):
+    import corpus_pipeline
+
+    schema = "doc_id long, text string, lang string, n_chars long, given_id string, row string, data int, score double, row_no long"
+    shared = prose(11, 60)
+    for lang in ("en", None):
+        folder = f"{tmp_path}/{lang}"
+        texts = {1: f"{shared} {prose(12, 80)}", 2: f"{shared} {prose(13, 80)}", 3: prose(14, 90)}
+        spark.createDataFrame([(i, t, lang, len(t), f"g{i}", f"r{i}", i, i / 2, 77) for i, t in texts.items()], schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(1, prose(901, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        docs = spark.read.parquet(f"{folder}/documents.parquet")
+        for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+            stage(spark, docs, folder).write.parquet(f"{folder}/{k}")
+            docs = spark.read.parquet(f"{folder}/{k}")
+        got = {r.doc_id: r for r in docs.collect()}
+        assert {i: (r.given_id, r.row, r.data, r.score, r.lang) for i, r in got.items()} == {i: (f"g{i}", f"r{i}", i, i / 2, lang) for i in texts}
+        assert got[1].text == texts[1] and got[3].text == texts[3] and shared not in got[2].text and got[2].n_chars == len(got[2].text)
+        assert len({r.row_no for r in got.values()}) == 3
+
+
+def test_empty_table_gives_no_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    spark.createDataFrame([], "doc_id long, text string, lang string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(902, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
