@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tubehouse.llm.tables import return_memory
+
 _BASE = 0x9E3779B97F4A7C15
 _SALT = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64)
 
@@ -52,6 +54,7 @@ def regroup(
     bucket at a time, its arrays joined, and returns the result's columns.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for b in batches:
             for key, values in pack(b):
                 bucket = (key % np.uint64(buckets)).astype(np.uint16 if buckets <= 65536 else np.uint32)

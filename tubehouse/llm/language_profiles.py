@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tubehouse.llm.tables import map_rows, read_table
+from tubehouse.llm.tables import map_rows, read_table, return_memory
 from tubehouse.llm.text_ids import text_parts
 
 UNKNOWN = "und"
@@ -73,6 +73,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400) -> dict[str, np.ndarray
     letters = _letters()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         waiting: dict[str, list[str]] = {}  # texts of a language that are counted together, up to about BLOCK characters
         size: dict[str, int] = {}
 

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, mix, regroup, text_blocks
-from tubehouse.llm.tables import NO_ID, pick_texts, read_table, text_bytes, with_ids
+from tubehouse.llm.tables import NO_ID, pick_texts, read_table, return_memory, text_bytes, with_ids
 from tubehouse.operators.components import connected_components
 
 WIDTH = 5
@@ -52,7 +52,7 @@ def shingle_sets(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[
 
     A shingle's top bit says whether its slot in ``frequent`` is marked.
     """
-    for ids, data, start in text_blocks(batch):
+    for ids, data, start in text_blocks(batch, 1 << 20):
         data = _LOWER[data]
         edge = np.diff(np.concatenate(([True], _SPACE[data], [True])).astype(np.int8))
         first, last = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
@@ -106,6 +106,7 @@ def first_parts(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFram
     def run(batches):
         import xxhash
 
+        return_memory()
         for b in batches:
             rows = [(i, len(s), xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63, s[: len(s) - -(-percent * len(s) // 100) + 1].tobytes()) for i, s in shingle_sets(b, frequent)]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["doc_id", "n", "same", "part"])
@@ -191,6 +192,7 @@ def similarities(pairs: DataFrame, docs: DataFrame, frequent: np.ndarray, fragme
     Both sides are cut from the texts again, which costs less than storing them.
     """
     def cut(batches, names):
+        return_memory()
         edges = np.arange(1, fragments, dtype=np.uint64) * np.uint64(2**63 // fragments)
         for b in batches:
             out = []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -33,6 +35,19 @@ def pick_texts(docs: DataFrame, ids: DataFrame, keep: bool = True, small: int =
     return docs.join(F.broadcast(ids) if ids.count() <= small else ids, ids.columns, "left_semi" if keep else "left_anti")
 
 
+def return_memory() -> None:
+    """Give the system back what earlier tasks have freed; called as a task begins.
+
+    Spark reuses Python workers, and the C library keeps freed memory for the
+    process, so a worker would stay as large as its largest task.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str | StructType, prepare: Callable[[list], None] | None = None, rows: int = 1000) -> DataFrame:
     """One output row per input row: ``fn(*columns)`` returns the row's values.
 
@@ -44,6 +59,7 @@ def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str | StructType,
     arrow = to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for b in (b.slice(at, rows) for b in batches for at in range(0, b.num_rows, rows)):
             given = [c.to_pylist() for c in b.columns]
             if prepare:
