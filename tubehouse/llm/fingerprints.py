@@ -81,7 +81,8 @@ def text_blocks(batch: pa.RecordBatch, size: int = 4 << 20, fold: bool = False)
     ``fold`` puts all letters in lower case.
     """
     ids, texts, held = [], [], 0
-    for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+    slices = (batch.slice(at, 200) for at in range(0, batch.num_rows, 200))
+    for doc_id, text in (row for b in slices for row in zip(b[0].to_pylist(), b[1].to_pylist())):
         data = ((text or "").lower() if fold else text or "").encode()
         ids.append(doc_id)
         texts.append(data)

@@ -55,7 +55,7 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 def segments(batch: pa.RecordBatch, depth: int, width: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
     """Anchor, whole fingerprint, document, first window and number of windows of each segment of ``(doc_id, copy, text)``."""
     docs, copies = batch[0].to_numpy(), batch[1].to_numpy()
-    for rows, data, start in text_blocks(pa.record_batch([pa.array(range(len(docs)), pa.int64()), batch[2]], names=["row", "text"]), 2 << 20):
+    for rows, data, start in text_blocks(pa.record_batch([pa.array(range(len(docs)), pa.int64()), batch[2]], names=["row", "text"]), 1 << 19):
         n = len(data) - depth + 1
         if n <= 0:
             continue
