@@ -3,10 +3,11 @@
 1. Documents become term numbers over the benchmark's vocabulary; all other
    words share a number, but count as terms of their own with a fixed weight.
    Document frequencies over all documents give the others' TF-IDF weights.
-2. Passages are overlapping windows of words. Those of a bounded sample of
-   documents, and the items' own, form a passage-by-term matrix. Its leading
-   singular vectors come from one distributed pass: tasks sum their part of
-   the matrix times a random one, and a small eigenproblem finishes the work.
+2. Passages are overlapping windows of words. Those of all documents, and the
+   items' own, form a passage-by-term matrix. Its leading singular vectors come
+   from one distributed pass: tasks add up how heavily each two terms share
+   passages, multiply this by a random matrix, and a small eigenproblem
+   finishes the work.
 3. All documents are searched. A text that shares most of an item's words has
    to hold, close together, a certain number of the item's rarest ones; this
    bound is exact and leaves few places. Their passages are compared with the
@@ -17,7 +18,8 @@
    item's last quarter) has to be there too. So changed, dropped or inserted
    words do not hide a leak.
 
-The benchmark is taken in blocks of items, so that its size is not bounded.
+The benchmark is taken in blocks of items, so that its size is not bounded
+and a task's table of pairs of terms stays small.
 
 Cases: null or empty texts and items match nothing; documents without an id
 are found under a null id; repeated items each get their own rows; an empty
@@ -35,7 +37,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tubehouse.llm.fingerprints import RunHashes, text_blocks
-from tubehouse.llm.tables import NO_ID, read_table, with_ids
+from tubehouse.llm.tables import NO_ID, read_table, return_memory, with_ids
 
 WINDOW, STRIDE = 16, 8
 #: The most words of an item that one passage is compared with; longer items are cut into equal parts.
@@ -145,33 +147,77 @@ class Benchmark:
         row = self.weight[part] * np.where(part < self.unknown, n, np.sqrt(n))  # each unknown word is a term of its own
         return row / np.linalg.norm(row)
 
+    def windows(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The passages of ``docs`` that could be near an item: starts in the joined texts, terms in order (a column each), lengths of their vectors.
+
+        A passage at the end of a text is filled up with a term without weight.
+        """
+        lengths = np.array(list(map(len, docs)))
+        gaps = np.full(WINDOW, self.unknown + 1, np.int32)
+        joined = np.concatenate([x for doc in docs for x in (doc, gaps)])
+        times = np.maximum(1, -(-(lengths - WINDOW + STRIDE) // STRIDE))
+        place = STRIDE * (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times))
+        before = np.repeat(np.cumsum(lengths) - lengths, times)
+        terms = np.sort(joined[(before + WINDOW * np.repeat(np.arange(len(docs)), times) + place)[:, None] + np.arange(WINDOW)], axis=1).T.copy()
+        power = np.append(self.weight, 0).astype(np.float64)[terms] ** 2
+        known = terms < self.unknown
+        near = (power * known).sum(axis=0) >= KNOWN * np.maximum(power.sum(axis=0), 1e-9)
+        terms, power, known = terms[:, near], power[:, near], known[:, near]
+        again, square = np.zeros(terms.shape[1], np.int64), power[0].copy()
+        for k in range(1, WINDOW):  # n equal terms count n * n = 1 + 3 + 5 + ... times
+            again = (again + 1) * (known[k] & (terms[k] == terms[k - 1]))
+            square += (2 * again + 1) * power[k]
+        return (before + place)[near], terms, np.sqrt(square)
+
     def passages(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Start, known terms and their unit-length weights of the passages that could be near an item."""
-        power = self.weight[terms].astype(np.float64) ** 2
-        total, known = (np.concatenate(([0.0], np.cumsum(x))) for x in (power, np.where(terms < self.unknown, power, 0)))
-        start = np.arange(0, max(1, len(terms) - WINDOW + STRIDE), STRIDE)
-        end = np.minimum(start + WINDOW, len(terms))
-        whole = total[end] - total[start]
-        for k in np.flatnonzero(known[end] - known[start] >= KNOWN * np.maximum(whole, 1e-9)).tolist():
-            part = np.unique(terms[start[k] : end[k]])
-            yield int(start[k]), part[part < self.unknown], self.unit(terms[start[k] : end[k]])[part < self.unknown]
-
-
-def _summed(terms: DataFrame, shape: tuple[int, ...], add, slots: int = 16) -> np.ndarray:
-    """The sum over all rows of what ``add(array, terms)`` puts into an array, merged on the executors."""
+        """Start, known terms and their unit-length weights of the passages of a text that could be near an item."""
+        for start, passage, length in zip(*(x.T for x in self.windows([terms]))):
+            part, n = np.unique(passage[passage < self.unknown], return_counts=True)
+            yield int(start), part, self.weight[part] * n / length
+
+
+def _pair_weights(bench: Benchmark, docs: list[np.ndarray], total: np.ndarray) -> None:
+    """Add to ``total``, a flat square, how heavily each two known terms share the passages of ``docs``, before their own weights.
+
+    Two places of a passage count once, its smaller term first, and a place with itself by half. So the
+    square and its transpose add up to the whole.
+    """
+    _, terms, length = bench.windows(docs)
+    known = (terms < bench.unknown).sum(axis=0)
+    order = np.argsort(-known, kind="stable")  # so that the passages with a known term in a column come first
+    terms, share = terms[:, order].astype(np.int64), (1 / length[order] ** 2).astype(total.dtype)
+    for k in range(WINDOW):
+        n = np.searchsorted(-known[order], -k)
+        for j in range(k + 1):
+            np.add.at(total, terms[j, :n] * bench.unknown + terms[k, :n], share[:n] / (2 if j == k else 1))
+
+
+def _times_square(terms: DataFrame, bench: Benchmark, random: np.ndarray, words: int = 500_000) -> np.ndarray:
+    """The square of the passages' matrix times ``random``, summed and merged on the executors."""
+    tasks = terms.sparkSession.sparkContext.defaultParallelism
+
     def part(batches):
-        own = np.zeros(shape)
-        for b in batches:
-            for t in b["terms"].to_pylist():
-                add(own, np.frombuffer(t, np.int32))
-        yield pa.record_batch([pa.array(range(slots), pa.int32()), pa.array([x.tobytes() for x in np.array_split(own, slots)], pa.binary())], names=["slot", "part"])
+        return_memory()
+        pairs, docs, held = np.zeros(bench.unknown**2, np.float32), [], 0
+        for t in (t for b in batches for t in b["terms"]):
+            docs.append(np.frombuffer(t.as_buffer(), np.int32))
+            held += len(docs[-1])
+            if held >= words:
+                _pair_weights(bench, docs, pairs)
+                docs, held = [], 0
+        if docs:
+            _pair_weights(bench, docs, pairs)
+        weight = bench.weight[:-1, None]
+        pairs, right = pairs.reshape(bench.unknown, -1), (weight * random).astype(np.float32)
+        own = weight * (pairs @ right + pairs.T @ right)
+        yield pa.record_batch([pa.array(range(tasks), pa.int32()), pa.array([x.tobytes() for x in np.array_split(own.astype(np.float64).ravel(), tasks)], pa.binary())], names=["slot", "part"])
 
     def merge(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x, np.float64) for x in table["part"].to_pylist())
         return pa.table({"slot": table["slot"][:1], "part": pa.array([total.tobytes()], pa.binary())})
 
-    rows = terms.select("terms").mapInArrow(part, "slot int, part binary").groupBy("slot").applyInArrow(merge, "slot int, part binary").collect()
-    return np.concatenate([np.frombuffer(r.part) for r in sorted(rows)] or [np.zeros(shape).ravel()]).reshape(shape)
+    rows = terms.select("terms").coalesce(tasks).mapInArrow(part, "slot int, part binary").groupBy("slot").applyInArrow(merge, "slot int, part binary").collect()
+    return np.concatenate([np.frombuffer(r.part) for r in sorted(rows)] or [np.zeros(random.size)]).reshape(random.shape)
 
 
 def latent_terms(terms: DataFrame, bench: Benchmark, spare: int) -> np.ndarray:
@@ -182,12 +228,7 @@ def latent_terms(terms: DataFrame, bench: Benchmark, spare: int) -> np.ndarray:
     """
     rank = min(len(bench.parts) + spare, bench.unknown)
     random = np.random.default_rng(7).standard_normal((bench.unknown, rank))
-
-    def add(total: np.ndarray, doc: np.ndarray) -> None:
-        for _, part, row in bench.passages(doc):
-            total[part] += row[:, None] * (row @ random[part])
-
-    product, items = _summed(terms, random.shape, add), np.zeros(random.shape)
+    product, items = _times_square(terms, bench, random), np.zeros(random.shape)
     for item in bench.parts:
         part, row = np.unique(item), bench.unit(item)
         items[part] += row[:, None] * (row @ random[part])
@@ -199,37 +240,37 @@ def latent_terms(terms: DataFrame, bench: Benchmark, spare: int) -> np.ndarray:
     return np.linalg.svd(half, full_matrices=False)[0].astype(np.float32)
 
 
-def _blocks(items: Iterator[Row], size: int) -> Iterator[list[tuple]]:
-    """The items in blocks of about ``size`` parts."""
-    rows, held = [], 0
+def _blocks(items: Iterator[Row], size: int, words: int = 8000) -> Iterator[list[tuple]]:
+    """The items in blocks of about ``size`` parts and at most about ``words`` words."""
+    rows, held, read = [], 0, 0
     for item in items:
         rows.append(tuple(item))
-        held += 1 + len((item.text or "").split()) // PART
-        if held >= size:
+        n = len((item.text or "").split())
+        held, read = held + 1 + n // PART, read + n
+        if held >= size or read >= words:
             yield rows
-            rows, held = [], 0
+            rows, held, read = [], 0, 0
     if rows:
         yield rows
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.25, overlap: float = 0.7, spare: int = 100, block: int = 500, fitted: int = 2000
+    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.25, overlap: float = 0.7, spare: int = 100, block: int = 500
 ) -> DataFrame:
     """``(doc_id, item_id, cosine, overlap)``: documents that hold a benchmark item, reworded or not.
 
-    All documents are searched. The latent space is fitted to the passages of
-    about ``fitted`` of them.
+    All documents are searched, and the latent space is fitted to the passages of all.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).toLocalIterator()
     found = docs.sparkSession.createDataFrame([], LEAKS)
     for rows in _blocks(items, block):
         if any(t for _, t, _ in rows):
-            found = found.unionByName(_leaks_of(with_ids(docs), Benchmark(rows, cosine), overlap, spare, fitted))
+            found = found.unionByName(_leaks_of(with_ids(docs), Benchmark(rows, cosine), overlap, spare))
     return found
 
 
-def _leaks_of(docs: DataFrame, bench: Benchmark, overlap: float, spare: int, fitted: int) -> DataFrame:
+def _leaks_of(docs: DataFrame, bench: Benchmark, overlap: float, spare: int) -> DataFrame:
     def number(batches):
         for b in batches:
             for doc_id, words in words_of(b):
@@ -250,11 +291,9 @@ def _leaks_of(docs: DataFrame, bench: Benchmark, overlap: float, spare: int, fit
     held = np.zeros(bench.unknown + 1, np.int64)
     for term, n in terms.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():  # a row per term of the items
         held[term] = n
-    documents = int(held[-1])
-    bench.weigh(held[:-1], documents)
+    bench.weigh(held[:-1], int(held[-1]))
     bench.expect(overlap)
-    sample = terms.where(F.pmod(F.xxhash64("doc_id", "terms"), F.lit(max(1, documents // fitted))) == 0).repartition(8)
-    basis = latent_terms(sample, bench, spare)
+    basis = latent_terms(terms, bench, spare)
     known = np.stack([bench.unit(p) @ basis[np.unique(p)] for p in bench.parts])
     ends = [*bench.first[1:], len(bench.parts)]
 
