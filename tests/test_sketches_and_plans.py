@@ -89,6 +89,19 @@ def test_shingles_of_long_text_are_linear(spark):
     assert got == 1998
 
 
+def test_a_text_is_split_once_for_its_shingles(spark):
+    df = spark.range(1).select(shingles(F.col("id").cast("string")).alias("sh"))
+    assert df._jdf.queryExecution().analyzed().toString().count("split(") == 1
+
+
+def test_copies_of_texts_with_the_same_shingles_all_pair(spark):
+    # Made-up comment texts for the test: two orders of the same three words, each pasted several times, in either case.
+    rows = [("a1", "x y z x y z x"), ("b2", "y z x y z x y"), ("c3", " X  y z x y z\tx"), ("d4", "Y z x y z x y"), ("e5", "y z x y z x y"), ("f6", "p q r s")]
+    got = near_duplicate_pairs(spark.createDataFrame(rows, "comment_id string, text_original string")).collect()
+    ids = [r[0] for r in rows[:5]]
+    assert sorted(map(tuple, got)) == [(a, b) for a in ids for b in ids if a < b]
+
+
 def test_spam_model_heldout_auc(spark, tmp_path):
     from tubehouse.operators.extract import comment_threads
     from tubehouse.operators.models import train_spam_model
