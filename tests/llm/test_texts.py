@@ -329,6 +329,30 @@ def test_an_article_on_two_pages_of_a_host_keeps_its_text(spark):
     assert got == dict(enumerate(texts)) | {10: texts[1], 11: texts[2]}
 
 
+def test_pages_with_an_article_show_what_their_host_repeats(spark):
+    from tubehouse.llm.main_text import extract_main_text
+
+    menu, texts = "<div>this line is on every page of the host always</div>", [prose(k, 40) for k in range(8)]
+    rows = [(k, f"http://h/{k}", f"{menu}<article>{t}</article>" if k else f"{menu}<p>{t}</p>") for k, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
+def test_repeated_passages_of_a_host_in_shards_equal_plain_counts(spark):
+    from collections import Counter
+
+    from tubehouse.llm.main_text import host_boilerplate, passages_of
+
+    r = random.Random(4)
+    lines = [prose(900 + k, 10) for k in range(6)]
+    texts = [" ".join([prose(k, 12)] + [t for j, t in enumerate(lines) if r.random() < 0.15 + 0.06 * j]) for k in range(60)]
+    counts = Counter(p for t in texts for p in set(passages_of(t, 8).view(np.int64).tolist()))
+    pages = spark.createDataFrame([("h", t) for t in texts + texts[:20]], "host string, html string")
+    for size in (10**6, 1500):
+        (found,) = host_boilerplate(pages, shard_chars=size).collect()
+        assert sorted(found.passages) == sorted(p for p, n in counts.items() if n >= 0.3 * len(texts))
+
+
 def test_given_pages_keep_their_article_without_its_tag(spark):
     from pyspark.sql import functions as F
 
