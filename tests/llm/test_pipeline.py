@@ -48,3 +48,15 @@ def test_empty_table_gives_no_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, prose(902, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_benchmark_leaks_are_judged_by_the_passages_of_all_documents(spark, tmp_path, monkeypatch):
+    from corpus_pipeline import drop_benchmark_leaks
+    from tubehouse.llm import latent_leaks
+
+    fit, fitted = latent_leaks.latent_terms, []
+    monkeypatch.setattr(latent_leaks, "latent_terms", lambda terms, *rest: fitted.append(terms.count()) or fit(terms, *rest))
+    item = " ".join(f"word{k}" for k in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.range(4500).selectExpr("id AS row_no", "id AS doc_id", f"IF(id = 7, '{item}', concat('word1 text ', id)) AS text")
+    assert drop_benchmark_leaks(spark, docs, str(tmp_path)).count() == 4499 and fitted == [4500]
