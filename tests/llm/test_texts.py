@@ -204,7 +204,7 @@ def test_new_words_hide_no_item_in_a_corpus_of_any_size(documents):
 
 def test_the_latent_space_is_fitted_to_the_passages_of_all_texts(spark):
     """The square of the passages' matrix, as summed by tasks, against one built passage by passage from 3,000 texts."""
-    from tubehouse.llm.latent_leaks import KNOWN, STRIDE, WINDOW, Benchmark, _times_square
+    from tubehouse.llm.latent_leaks import STRIDE, WINDOW, Benchmark, _times_square
 
     bench, r = Benchmark([(k, prose(800 + k, 12), None) for k in range(3)], 0.25), np.random.default_rng(3)
     docs = [r.integers(0, bench.unknown + 1 + k % 9, k % 50 + 1).clip(max=bench.unknown).astype(np.int32) for k in range(3000)]
@@ -213,15 +213,26 @@ def test_the_latent_space_is_fitted_to_the_passages_of_all_texts(spark):
     for doc in docs:
         for start in range(0, max(1, len(doc) - WINDOW + STRIDE), STRIDE):
             passage = doc[start : start + WINDOW]
-            if (bench.weight[passage[passage < bench.unknown]] ** 2).sum() >= KNOWN * (bench.weight[passage] ** 2).sum():
-                part, row = np.unique(passage), bench.unit(passage)
-                full = np.zeros(bench.unknown + 1)
-                full[part] = row
-                square += np.outer(full[:-1], full[:-1])
+            part, row = np.unique(passage), bench.unit(passage)
+            full = np.zeros(bench.unknown + 1)
+            full[part] = row
+            square += np.outer(full[:-1], full[:-1])
     terms = spark.createDataFrame([(d.tobytes(),) for d in docs], "terms binary")
     assert np.allclose(_times_square(terms, bench, np.eye(bench.unknown), words=5000), square, rtol=1e-3, atol=1e-2)
 
 
+def test_passages_with_few_words_of_the_benchmark_shape_the_latent_space():
+    from tubehouse.llm.latent_leaks import WINDOW, Benchmark, _pair_weights
+
+    bench = Benchmark([(1, prose(900, 30), None)], 0.25)
+    bench.weigh(np.full(bench.unknown, 500), 1000)
+    passage = np.full(WINDOW, bench.unknown, np.int32)
+    passage[3] = 2
+    total = np.zeros(bench.unknown**2)
+    _pair_weights(bench, [passage, np.full(WINDOW, bench.unknown, np.int32)], total)
+    assert np.flatnonzero(total).tolist() == [2 * bench.unknown + 2]
+
+
 def test_longest_common_subsequence():
     from tubehouse.llm.latent_leaks import common_words
 

@@ -42,8 +42,6 @@ from tubehouse.llm.tables import NO_ID, read_table, return_memory, with_ids
 WINDOW, STRIDE = 16, 8
 #: The most words of an item that one passage is compared with; longer items are cut into equal parts.
 PART = 4 * WINDOW
-#: The least share of a passage's squared weight that lies in the benchmark's words.
-KNOWN = 0.15
 #: The weight of a word outside the benchmark, that of one in about a third of all documents. It is the same for
 #: every size of the corpus, so that new words hide a leak no better in a large one.
 UNKNOWN = 1.0
@@ -55,7 +53,7 @@ _LETTER[128:] = True
 
 def words_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """Each text's id and the fingerprints of its words, in lower case and without punctuation."""
-    for ids, data, start in text_blocks(batch, fold=True):
+    for ids, data, start in text_blocks(batch, size=1 << 20, fold=True):
         edge = np.diff(np.concatenate(([False], _LETTER[data], [False])).astype(np.int8))
         first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         words, place = RunHashes(data).runs(first, last), np.searchsorted(first, start)
@@ -148,7 +146,7 @@ class Benchmark:
         return row / np.linalg.norm(row)
 
     def windows(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passages of ``docs`` that could be near an item: starts in the joined texts, terms in order (a column each), lengths of their vectors.
+        """The passages of ``docs`` with any word of an item: starts in the joined texts, terms in order (a column each), lengths of their vectors.
 
         A passage at the end of a text is filled up with a term without weight.
         """
@@ -161,16 +159,16 @@ class Benchmark:
         terms = np.sort(joined[(before + WINDOW * np.repeat(np.arange(len(docs)), times) + place)[:, None] + np.arange(WINDOW)], axis=1).T.copy()
         power = np.append(self.weight, 0).astype(np.float64)[terms] ** 2
         known = terms < self.unknown
-        near = (power * known).sum(axis=0) >= KNOWN * np.maximum(power.sum(axis=0), 1e-9)
-        terms, power, known = terms[:, near], power[:, near], known[:, near]
+        some = known.any(axis=0)  # all others are empty rows of the matrix
+        terms, power, known = terms[:, some], power[:, some], known[:, some]
         again, square = np.zeros(terms.shape[1], np.int64), power[0].copy()
         for k in range(1, WINDOW):  # n equal terms count n * n = 1 + 3 + 5 + ... times
             again = (again + 1) * (known[k] & (terms[k] == terms[k - 1]))
             square += (2 * again + 1) * power[k]
-        return (before + place)[near], terms, np.sqrt(square)
+        return (before + place)[some], terms, np.sqrt(square)
 
     def passages(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Start, known terms and their unit-length weights of the passages of a text that could be near an item."""
+        """Start, known terms and their unit-length weights of the passages of a text with any word of an item."""
         for start, passage, length in zip(*(x.T for x in self.windows([terms]))):
             part, n = np.unique(passage[passage < self.unknown], return_counts=True)
             yield int(start), part, self.weight[part] * n / length
@@ -192,7 +190,7 @@ def _pair_weights(bench: Benchmark, docs: list[np.ndarray], total: np.ndarray) -
             np.add.at(total, terms[j, :n] * bench.unknown + terms[k, :n], share[:n] / (2 if j == k else 1))
 
 
-def _times_square(terms: DataFrame, bench: Benchmark, random: np.ndarray, words: int = 500_000) -> np.ndarray:
+def _times_square(terms: DataFrame, bench: Benchmark, random: np.ndarray, words: int = 200_000) -> np.ndarray:
     """The square of the passages' matrix times ``random``, summed and merged on the executors."""
     tasks = terms.sparkSession.sparkContext.defaultParallelism
 
