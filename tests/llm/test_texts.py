@@ -122,6 +122,17 @@ def test_pieces_are_coded_like_the_whole(text):
     assert [i for p in split_pieces(text) for i in library.encode_ordinary(p)] == library.encode_ordinary(text)
 
 
+def test_a_word_is_coded_once_whatever_stands_beside_it(monkeypatch):
+    from tubehouse.llm.byte_pairs import TextCodes, read_ranks
+
+    codes, seen = TextCodes(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), 100), []
+    encode = codes.table.encode
+    monkeypatch.setattr(codes.table, "encode", lambda words: seen.extend(words) or encode(words))
+    for texts in (["a qwzx, qwzx.", ""], ["b qwzx; a qwzx!"]):
+        assert [t.decode() for t in codes.code(texts)[1].to_pylist()] == texts
+    assert seen.count(b" qwzx") == 1 and len(seen) == len(set(seen))
+
+
 def test_shards_hold_every_document_in_order(spark, docs, rows):
     from tokenizers import Tokenizer
 

@@ -8,9 +8,9 @@ until no pair of any word can merge. Ordered aggregation turns ids back into
 bytes.
 
 Texts are first cut into words by the split pattern, and special tokens are
-ordinary text. Work and memory follow the number of distinct words in a block,
-so a text may be of any length; only a single word without white space takes
-one round for each of its merges.
+ordinary text. A task codes each distinct word once and looks up the ids and
+bytes of whole blocks of texts in columns, so a text may be of any length; only
+a single word without white space takes one round for each of its merges.
 
 Cases: a null or empty text has no ids; repeated rows each get their own
 result; an empty table gives no rows; further columns are ignored.
@@ -20,14 +20,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tubehouse.llm.pieces import PieceCodes
-from tubehouse.llm.tables import map_rows, read_table
+from tubehouse.llm.tables import read_table, return_memory
+from tubehouse.llm.text_ids import text_parts
 
 #: The vocabulary's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,7 +59,7 @@ SELECT round, word, pos, tok FROM step JOIN (SELECT word, max(round) AS round FR
 ORDER BY word, pos
 """
 DECODE = """
-SELECT word, string_agg(hex(bytes), '' ORDER BY pos) AS text FROM ids JOIN vocabulary USING (tok) GROUP BY word ORDER BY word
+SELECT unhex(string_agg(hex(bytes), '' ORDER BY pos)) AS bytes FROM ids JOIN vocabulary USING (tok) GROUP BY word ORDER BY word
 """
 
 
@@ -108,69 +111,103 @@ class MergeTable:
             every = every[:, np.lexsort((every[1], every[0]))]
         return every[0], every[2]
 
-    def encode(self, words: list[bytes], block: int = 40_000) -> list[np.ndarray]:
-        """The ids of each word."""
-        out = [np.array([self.ranks[w]], np.int32) if w in self.ranks else None for w in words]
-        rest = [i for i, ids in enumerate(out) if ids is None]
+    def encode(self, words: list[bytes], block: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        whole = np.fromiter((self.ranks.get(w, -1) for w in words), np.int32, len(words))
+        rest, counts, merged = np.flatnonzero(whole < 0), np.ones(len(words), np.int64), []
         for at in range(0, len(rest), block):
             part = rest[at : at + block]
-            word, tok = self._merge([words[i] for i in part])
-            for i, ids in zip(part, np.split(tok, np.flatnonzero(word[1:] != word[:-1]) + 1)):
-                out[i] = ids
-        return out
+            word, tok = self._merge([words[i] for i in part.tolist()])
+            counts[part] = np.bincount(word)
+            merged.append(tok)
+        ids = np.repeat(whole, counts)
+        if merged:
+            ids[ids < 0] = np.concatenate(merged)
+        return ids, counts
 
-    def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each list of ids stands for; none may be empty."""
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._table("ids", word=np.repeat(np.arange(len(ids)), lengths), pos=np.arange(lengths.sum()), tok=np.concatenate(ids))
-        return [bytes.fromhex(t) for t in self.con.sql(DECODE).to_arrow_table()["text"].to_pylist()]
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The bytes that each run of ids stands for; none may be empty."""
+        self._table("ids", word=np.repeat(np.arange(len(counts)), counts), pos=np.arange(len(ids)), tok=ids)
+        return pa.concat_arrays(self.con.sql(DECODE).to_arrow_table()["bytes"].cast(pa.binary()).chunks)
 
-    def pieces(self, pieces: list[str]) -> Iterator[tuple[np.ndarray, bytes]]:
-        """The ids of each piece of text, and the bytes decoded from them."""
-        found = [[w.encode() for w in self.find(p)] for p in pieces]
-        words = list(set().union(*found))
-        ids = self.encode(words)
-        coded = dict(zip(words, zip(ids, self.decode(ids))))
-        for own in found:
-            parts = [coded[w] for w in own]
-            yield parts[0] if len(parts) == 1 else (np.concatenate([i for i, _ in parts]), b"".join(b for _, b in parts))
 
+class TextCodes:
+    """Codes texts, each distinct word once; keeps at most ``limit`` words between blocks.
 
-def _coded(docs: DataFrame, ranks: dict[bytes, int], form: Callable, finish: Callable, schema: str, limit: int) -> DataFrame:
-    """Per row, ``finish`` of its pieces' codes in the given ``form``; a task keeps ``limit`` pieces at most."""
-    codes: list[PieceCodes] = []
-
-    def learn(texts):
-        if not codes:  # once a task
-            table = MergeTable(ranks)
-            codes.append(PieceCodes(lambda pieces: [form(*x) for x in table.pieces(pieces)], limit))
-        codes[0].learn([t or "" for t in texts])
-
-    def code(doc_id, text):
-        return doc_id, *finish(codes[0].of(text or ""))
+    A word is a number, its ids and bytes are rows of two columns. So a text is
+    a list of numbers until both are looked up for a whole block.
+    """
 
-    return map_rows(docs.select("doc_id", "text"), code, schema, learn)
+    def __init__(self, ranks: dict[bytes, int], limit: int):
+        self.table, self.limit = MergeTable(ranks), limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__  # a new word gets the next number
+        self.ids, self.data = pa.array([], pa.list_(pa.int32())), pa.array([], pa.binary())
+
+    def _learn(self) -> None:
+        """Code the words that have a number only."""
+        new = [w.encode() for w in islice(self.known, len(self.ids), None)]
+        for at in range(0, len(new), 50_000):
+            ids, counts = self.table.encode(new[at : at + 50_000])
+            runs = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)
+            self.ids, self.data = pa.concat_arrays([self.ids, runs]), pa.concat_arrays([self.data, self.table.decode(ids, counts)])
+
+    def code(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """Each text's ids, and the bytes decoded from them."""
+        if len(self.known) > self.limit:
+            self._clear()
+        numbers = [
+            [np.fromiter(map(self.known.__getitem__, self.table.find(p)), np.int32) for p in text_parts(t, 1 << 20)] for t in texts
+        ]
+        self._learn()
+        ends = np.cumsum([0, *(sum(map(len, n)) for n in numbers)])
+        words = np.concatenate([p for n in numbers for p in n])
+        ids, data = self.ids.take(pa.array(words)), self.data.take(pa.array(words))
+        reach = np.frombuffer(data.buffers()[1], np.int32)[ends]
+        return (
+            pa.ListArray.from_arrays(ids.offsets.to_numpy()[ends], ids.values),
+            pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(reach), data.buffers()[2]]),
+        )
+
+
+def _coded(docs: DataFrame, ranks: dict[bytes, int], finish: Callable[[pa.Array, pa.Array], list], schema: str, limit: int, block: int = 2 << 20) -> DataFrame:
+    """Per row, its id and what ``finish`` makes of its ids and bytes; a task takes about ``block`` characters at a time."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches):
+        return_memory()
+        codes = None
+        for b in batches:
+            codes = codes or TextCodes(ranks, limit)
+            ids = b[0].cast(pa.int64())
+            texts = pc.fill_null(b[1], "")
+            part = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // block
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+            for at, to in zip(cuts, cuts[1:]):
+                if to > at:
+                    yield pa.record_batch([ids[at:to], *finish(*codes.code(texts[at:to].to_pylist()))], names=names)
+
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], limit: int = 400_000) -> DataFrame:
     """``(doc_id, n_tokens, ids, text)``: every row's ids, and the text decoded from them."""
-    def finish(parts):
-        ids = np.frombuffer(b"".join(i for i, _ in parts), np.int32)
-        return len(ids), ids, b"".join(b for _, b in parts).decode()
+    def finish(ids, data):
+        return [pc.list_value_length(ids).cast(pa.int64()), ids, data.cast(pa.string())]
 
-    return _coded(docs, ranks, lambda ids, data: (ids.tobytes(), data), finish, "doc_id long, n_tokens long, ids array<int>, text string", limit)
+    return _coded(docs, ranks, finish, "doc_id long, n_tokens long, ids array<int>, text string", limit)
 
 
 def coding_digests(docs: DataFrame, ranks: dict[bytes, int], limit: int = 400_000) -> DataFrame:
     """Per row, the number of ids, the hash of the ids as text, and the hash of the decoded bytes."""
-    def finish(parts):
-        ids, data = " ".join([i for i, _ in parts]), b"".join([b for _, b in parts])
-        return ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(data).hexdigest()
-
-    return _coded(
-        docs, ranks, lambda ids, data: (" ".join(map(str, ids.tolist())), data), finish,
-        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", limit,
-    )
+    def finish(ids, data):
+        written = pc.binary_join(ids.cast(pa.list_(pa.string())), " ")
+        return [pc.list_value_length(ids).cast(pa.int64()), *(pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in c]) for c in (written, data))]
+
+    return _coded(docs, ranks, finish, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", limit)
 
 
 def document_coding(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

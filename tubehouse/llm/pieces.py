@@ -8,8 +8,6 @@ pieces, one after another, and each distinct piece is coded once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from typing import Any
 
 _EDGE = re.compile(r"(?<=\S)(?= )")
 _RUN = re.compile(r"\s ")
@@ -21,31 +19,3 @@ def split_pieces(text: str) -> list[str]:
         return _EDGE.split(text)
     first, *rest = text.split(" ")
     return ([first] if first else []) + [" " + r for r in rest]
-
-
-class PieceCodes:
-    """Codes of pieces, computed a batch at a time and kept while they fit.
-
-    ``code`` takes a list of distinct pieces and returns their codes. At most
-    ``limit`` pieces stay between batches, so memory does not grow with the
-    number of texts.
-    """
-
-    def __init__(self, code: Callable[[list[str]], list[Any]], limit: int = 1_000_000):
-        self.code, self.limit, self.known = code, limit, {}
-
-    def learn(self, texts: list[str]) -> None:
-        """Code the new pieces of many texts at once."""
-        self.learn_pieces(set().union(*map(split_pieces, texts)))
-
-    def learn_pieces(self, pieces: set[str]) -> None:
-        """Code those of the pieces that are new."""
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        if new:
-            self.known.update(zip(new, self.code(new)))
-
-    def of(self, text: str) -> list[Any]:
-        """The codes of a learned text's pieces, in order."""
-        return list(map(self.known.__getitem__, split_pieces(text)))
