@@ -244,6 +244,17 @@ def test_passages_with_few_words_of_the_benchmark_shape_the_latent_space():
     assert np.flatnonzero(total).tolist() == [2 * bench.unknown + 2]
 
 
+def test_fingerprints_keep_little_more_than_the_largest_block_needs():
+    from tubehouse.llm.fingerprints import RunHashes
+
+    class Own(RunHashes):
+        powers = {b: np.ones(1, np.uint64) for b in RunHashes.powers}
+
+    for size in (100_000, 100_100, 100_200):
+        Own(np.zeros(size, np.uint8))
+    assert max(map(len, Own.powers.values())) < 120_000
+
+
 def test_longest_common_subsequence():
     from tubehouse.llm.latent_leaks import common_words
 

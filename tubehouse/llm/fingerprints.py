@@ -29,7 +29,7 @@ class RunHashes:
     @classmethod
     def _powers(cls, base: int, n: int) -> np.ndarray:
         if len(cls.powers[base]) < n:
-            size = max(n, 2 * len(cls.powers[base]))
+            size = n + n // 8  # blocks differ little in size, and a worker keeps the powers
             cls.powers[base] = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(size - 1, base, np.uint64))))
         return cls.powers[base][:n]
 
