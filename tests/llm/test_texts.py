@@ -255,6 +255,27 @@ def test_fingerprints_keep_little_more_than_the_largest_block_needs():
     assert max(map(len, Own.powers.values())) < 120_000
 
 
+def test_a_worker_begins_a_task_without_the_powers_of_earlier_ones():
+    from tubehouse.llm.fingerprints import RunHashes
+    from tubehouse.llm.tables import return_memory
+
+    data = np.frombuffer(prose(1, 2000).encode() * 2, np.uint8)
+    cuts, hashes = np.array([0, len(data) // 2, len(data)]), RunHashes(data)
+    return_memory()
+    assert max(map(len, RunHashes.powers.values())) == 1
+    first, second = hashes.runs(cuts[:1], cuts[1:2]), RunHashes(data).runs(cuts[1:2], cuts[2:])
+    assert first.tolist() == second.tolist()
+
+
+def test_the_leak_search_starts_no_workers_for_an_empty_table(spark):
+    from tubehouse.llm.latent_leaks import find_leaks
+
+    item = prose(900, 30)
+    docs = spark.createDataFrame([(1, item)], "doc_id long, text string")
+    plan = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "MapInArrow" in plan
+
+
 def test_longest_common_subsequence():
     from tubehouse.llm.latent_leaks import common_words
 

@@ -111,7 +111,7 @@ class MergeTable:
             every = every[:, np.lexsort((every[1], every[0]))]
         return every[0], every[2]
 
-    def encode(self, words: list[bytes], block: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: list[bytes], block: int = 5_000) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
         whole = np.fromiter((self.ranks.get(w, -1) for w in words), np.int32, len(words))
         rest, counts, merged = np.flatnonzero(whole < 0), np.ones(len(words), np.int64), []
@@ -154,6 +154,7 @@ class TextCodes:
             ids, counts = self.table.encode(new[at : at + 50_000])
             runs = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)
             self.ids, self.data = pa.concat_arrays([self.ids, runs]), pa.concat_arrays([self.data, self.table.decode(ids, counts)])
+        return_memory()  # the queries' own, many times as much as they return
 
     def code(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
         """Each text's ids, and the bytes decoded from them."""
@@ -173,7 +174,7 @@ class TextCodes:
         )
 
 
-def _coded(docs: DataFrame, ranks: dict[bytes, int], finish: Callable[[pa.Array, pa.Array], list], schema: str, limit: int, block: int = 2 << 20) -> DataFrame:
+def _coded(docs: DataFrame, ranks: dict[bytes, int], finish: Callable[[pa.Array, pa.Array], list], schema: str, limit: int, block: int = 1 << 20) -> DataFrame:
     """Per row, its id and what ``finish`` makes of its ids and bytes; a task takes about ``block`` characters at a time."""
     names = [c.split()[0] for c in schema.split(", ")]
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tubehouse.llm.tables import return_memory
+from tubehouse.llm.tables import KEPT, return_memory
 
 _BASE = 0x9E3779B97F4A7C15
 _SALT = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64)
@@ -29,10 +29,15 @@ class RunHashes:
     @classmethod
     def _powers(cls, base: int, n: int) -> np.ndarray:
         if len(cls.powers[base]) < n:
-            size = n + n // 8  # blocks differ little in size, and a worker keeps the powers
+            size = n + n // 8  # blocks differ little in size, and a task keeps the powers
             cls.powers[base] = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(size - 1, base, np.uint64))))
         return cls.powers[base][:n]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Drop the powers; the next block makes them anew."""
+        cls.powers.update({b: np.ones(1, np.uint64) for b in cls.powers})
+
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_SALT[data] * self._powers(_BASE, len(data)), out=self.sums[1:])
@@ -43,6 +48,9 @@ class RunHashes:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
+KEPT.append(RunHashes.forget)
+
+
 def regroup(
     df: DataFrame, pack: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]],
     columns: dict[str, type], merge: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]], schema: str, buckets: int,

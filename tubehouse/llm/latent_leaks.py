@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -261,15 +262,13 @@ def find_leaks(
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).toLocalIterator()
-    found = docs.sparkSession.createDataFrame([], LEAKS)
-    for rows in _blocks(items, block):
-        if any(t for _, t, _ in rows):
-            found = found.unionByName(_leaks_of(with_ids(docs), Benchmark(rows, cosine), overlap, spare))
-    return found
+    found = [_leaks_of(with_ids(docs), Benchmark(rows, cosine), overlap, spare) for rows in _blocks(items, block) if any(t for _, t, _ in rows)]
+    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], LEAKS)
 
 
 def _leaks_of(docs: DataFrame, bench: Benchmark, overlap: float, spare: int) -> DataFrame:
     def number(batches):
+        return_memory()
         for b in batches:
             for doc_id, words in words_of(b):
                 if len(words):
@@ -296,6 +295,7 @@ def _leaks_of(docs: DataFrame, bench: Benchmark, overlap: float, spare: int) ->
     ends = [*bench.first[1:], len(bench.parts)]
 
     def search(batches):
+        return_memory()
         for b in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             best: dict[tuple[int, int], tuple[float, float]] = {}
             docs, ids = [np.frombuffer(t, np.int32) for t in b["terms"].to_pylist()], b["doc_id"].to_pylist()

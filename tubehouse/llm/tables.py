@@ -35,12 +35,18 @@ def pick_texts(docs: DataFrame, ids: DataFrame, keep: bool = True, small: int =
     return docs.join(F.broadcast(ids) if ids.count() <= small else ids, ids.columns, "left_semi" if keep else "left_anti")
 
 
+#: Functions that empty what modules keep from block to block, which later tasks of a worker may not need.
+KEPT: list[Callable[[], None]] = []
+
+
 def return_memory() -> None:
-    """Give the system back what earlier tasks have freed; called as a task begins.
+    """Give the system back what earlier tasks have kept or freed; called as a task begins.
 
     Spark reuses Python workers, and the C library keeps freed memory for the
     process, so a worker would stay as large as its largest task.
     """
+    for forget in KEPT:
+        forget()
     gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
